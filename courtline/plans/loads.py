@@ -47,16 +47,35 @@ def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _observed_rows(obs: Observation) -> int | None:
+    """The observed row count, or None when the job pruned the observed branch.
+
+    Adaptive execution drops a branch whose join partner is empty, and then
+    no metric is reported.
+    """
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        return None
+
+
 def _append_new(store: ParquetStore, spec, candidates: DataFrame, build_new) -> tuple[int, int]:
     """Append ``build_new(candidates, stored, base_id)``; return (writer input, inserted).
 
-    Both counts are observed during the one write job, so a step costs that job
-    plus the read of the largest stored id.
+    Both counts are observed during the one write job, so a step normally costs
+    that job plus the read of the largest stored id.
     """
+    base_id = store.max_id(spec)
     counted_in, seen = _counted(candidates)
-    fresh, written = _counted(build_new(counted_in, store.read(spec), store.max_id(spec)))
+    fresh, written = _counted(build_new(counted_in, store.read(spec), base_id))
     store.append(spec, fresh)
-    return int(seen.get["rows"]), int(written.get["rows"])
+    writer_input = _observed_rows(seen)
+    if writer_input is None:
+        writer_input = candidates.count()
+    inserted = _observed_rows(written)
+    if inserted is None:
+        inserted = store.read(spec).where(F.col("id") > F.lit(base_id)).count()
+    return writer_input, inserted
 
 
 def load_players(store: ParquetStore, rows: DataFrame) -> StepResult:
