@@ -45,6 +45,28 @@ def attach_ids(
     return rows.join(right, rows[left_key] == right["_lk_key"], "left").drop("_lk_key")
 
 
+def attach_available_ids(
+    rows: DataFrame,
+    lookup: DataFrame,
+    left_key: str,
+    right_key: str,
+    id_col: str,
+    out_col: str,
+    unit_col: str,
+    available_col: str,
+) -> DataFrame:
+    """As :func:`attach_ids`, but a lookup row only matches rows of units at or after its own.
+
+    ``available_col`` null means available to every unit.  The join is an
+    equi-join on the key with the unit comparison as an extra condition.
+    """
+    right = lookup.select(F.col(right_key).alias("_lk_key"), F.col(id_col).alias(out_col),
+                          F.col(available_col).alias("_lk_from")).where(F.col("_lk_key").isNotNull())
+    cond = (rows[left_key] == right["_lk_key"]) & (
+        right["_lk_from"].isNull() | (right["_lk_from"] <= rows[unit_col]))
+    return rows.join(right, cond, "left").drop("_lk_key", "_lk_from")
+
+
 def new_keys_only(batch: DataFrame, table_keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not among ``table_keys`` (a left anti join)."""
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])

@@ -1,7 +1,7 @@
 """Player and tournament dimensions from raw result rows.
 
 Input frames come from :func:`courtline.sources.raw.chosen_tours`: they carry
-``tour_pos``, ``source_file``, ``line_no`` and raw text fields.
+``load_unit``, ``source_file``, ``line_no`` and raw text fields.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
 def player_candidates(rows: DataFrame) -> DataFrame:
     """Each line's winner and loser as ``(name, hand, ht, ioc)`` rows, with their load order.
 
-    The order is ``(tour position, role, file, line)``: within a tour every
-    winner comes before every loser.  Both roles come from one scan of the line.
+    The order is ``(load unit, role, file, line)``: within a tour (or a file,
+    when files are loaded one by one) every winner comes before every loser.  Both roles come from one scan of the line.
     """
     role_fields = [f"{r}_{f}" for r in ROLES for f in PLAYER_FIELDS]
     require_columns(rows, role_fields, "the player build")
@@ -41,9 +41,9 @@ def player_candidates(rows: DataFrame) -> DataFrame:
         F.struct(F.lit(pos).alias("role_pos"), *[F.col(f"{role}_{f}").alias(f) for f in PLAYER_FIELDS])
         for pos, role in enumerate(ROLES)
     ])
-    stacked = r.select("tour_pos", "source_file", F.col("line_no").cast("long").alias("line_no"),
+    stacked = r.select("load_unit", "source_file", F.col("line_no").cast("long").alias("line_no"),
                        F.inline(halves))
-    order = F.struct("tour_pos", "role_pos", "source_file", "line_no")
+    order = F.struct("load_unit", "role_pos", "source_file", "line_no")
     return stacked.select(*PLAYER_FIELDS, order.alias(ORDER_COL))
 
 

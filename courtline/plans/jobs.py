@@ -270,3 +270,40 @@ nm AS ({INSERT_NEW_MATCHES_SQL})
 SELECT 'matches' AS table_name, CAST((SELECT count(*) FROM res) AS BIGINT) AS writer_input,
        CAST((SELECT count(*) FROM nm) AS BIGINT) AS inserted,
        CAST((SELECT count(*) FROM res) - (SELECT count(*) FROM nm) AS BIGINT) AS skipped"""
+
+
+# --- continuous load ---------------------------------------------------------
+
+def streaming_file_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Every match a continuous load appends when the result files of ``match_rows`` land.
+
+    The table is read as a stream; files are loaded one by one in landing order
+    on the given stores, and the rows appended to the matches table are returned.
+    """
+    from courtline.streaming.file_stream import stream_raw_rows
+
+    work = new_work_dir(spark, "stream-rows")
+    store = store_over_tables(
+        spark, work, table_path(tables, "player_store"), table_path(tables, "tournament_store"),
+        table_path(tables, "match_store"))
+    base = store.max_id(MATCHES)
+    query = stream_raw_rows(spark, tables, store, f"{work}/_checkpoint", glob="match_rows.parquet")
+    query.awaitTermination()
+    return _appended(store, MATCHES, base)
+
+
+def load_restart_after_stop(spark: SparkSession, tables: str) -> DataFrame:
+    """Recovery drill: a full load stops after its players commit and is simply run again.
+
+    Returns, per table, the rows appended over both attempts; they equal those
+    of one uninterrupted full load, because every step appends only what is
+    missing and ids continue from the stored maximum.
+    """
+    store = given_store(spark, tables, "restart")
+    specs = (PLAYERS, TOURNAMENTS, MATCHES)
+    bases = {s.name: store.max_id(s) for s in specs}
+    raw = raw_rows(spark, tables)
+    loads.load_players(store, chosen_tours(raw))
+    loads.full_load_steps(store, raw)
+    counts = [(s.name, _appended(store, s, bases[s.name]).count()) for s in specs]
+    return spark.createDataFrame(counts, "table_name string, inserted bigint")

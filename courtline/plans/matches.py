@@ -15,11 +15,16 @@ from courtline.sources.raw import ORDER_COL, line_order, with_fields
 MATCH_KEY = MATCHES.key
 
 
-def distinct_matches(rows: DataFrame) -> DataFrame:
-    """Distinct eight-field match rows (nulls equal), each with its first load order."""
+def distinct_matches(rows: DataFrame, per_unit: bool = False) -> DataFrame:
+    """Distinct eight-field match rows (nulls equal), each with its first load order.
+
+    With ``per_unit`` the rows are distinct within each load unit (each file,
+    when files are loaded one by one) and keep a ``load_unit`` column.
+    """
     require_columns(rows, MATCH_FIELDS, "the match build")
-    r = with_fields(rows, MATCH_FIELDS).select(*MATCH_FIELDS, line_order().alias(ORDER_COL))
-    return distinct_first(r, MATCH_FIELDS, ORDER_COL)
+    keep = ("load_unit",) if per_unit else ()
+    r = with_fields(rows, MATCH_FIELDS).select(*MATCH_FIELDS, *keep, line_order().alias(ORDER_COL))
+    return distinct_first(r, (*MATCH_FIELDS, *keep), ORDER_COL)
 
 
 def distinct_match_rows(rows: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ NULL_TOKEN_NORMALIZE_SQL = f"SELECT {normalized_select()} FROM match_rows"
 def source_order(spark: SparkSession, tables: str, tours=DEFAULT_TOURS) -> DataFrame:
     """Each distinct line of the chosen tours with its dense 1-based position in load order."""
     lines = chosen_tours(_raw(spark, tables), tours).select(
-        "source_file", "line_no", "tour", "tour_pos").distinct()
+        "source_file", "line_no", "tour", "load_unit").distinct()
     ranked = assign_dense_ids(lines.withColumn("_o", line_order()), ["_o"], "ord")
     return ranked.select("source_file", "line_no", "tour", "ord")
 

@@ -4,8 +4,10 @@ A raw-row frame has ``tour``, ``source_file``, ``line_no`` and any of the 49
 raw text fields.  The loads keep only the chosen tours, number them by their
 position in the tour list, and turn missing-value tokens into nulls in the
 fields they use.  The load order that decides which row wins is
-``(tour position, source_file, line_no)``; it is carried as a struct column
-and only ever compared, never materialized as a global sort.
+``(load unit, source_file, line_no)`` where the load unit is the tour's
+position in the list; a load that takes files one by one in arrival order
+uses ``(landed_at, source_file)`` as the unit instead.  The order is carried as
+a struct column and only ever compared, never materialized as a global sort.
 """
 
 from __future__ import annotations
@@ -26,9 +28,13 @@ def chosen_tours(raw: DataFrame, tours: Sequence[str] = DEFAULT_TOURS) -> DataFr
     if not tours:
         raise ValueError("at least one tour is needed")
     positions = F.array(*[F.lit(t) for t in tours])
-    return raw.where(F.col("tour").isin(*tours)).withColumn(
-        "tour_pos", F.array_position(positions, F.col("tour")).cast("int")
-    )
+    pos = F.array_position(positions, F.col("tour")).cast("int")
+    return raw.where(F.col("tour").isin(*tours)).withColumns({"tour_pos": pos, "load_unit": pos})
+
+
+def files_in_arrival_order(raw: DataFrame, tours: Sequence[str] = DEFAULT_TOURS) -> DataFrame:
+    """Rows of ``tours`` where each file is its own load unit, ordered by arrival then path."""
+    return chosen_tours(raw, tours).withColumn("load_unit", F.struct("landed_at", "source_file"))
 
 
 def with_fields(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
@@ -39,8 +45,8 @@ def with_fields(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
 
 
 def line_order() -> Column:
-    """Load order of a line: tour position, then file (by code point), then line number."""
-    return F.struct(F.col("tour_pos"), F.col("source_file"), F.col("line_no").cast("long").alias("line_no"))
+    """Load order of a line: load unit (the tour position), then file (by code point), then line."""
+    return F.struct(F.col("load_unit"), F.col("source_file"), F.col("line_no").cast("long").alias("line_no"))
 
 
 def all_tours_order() -> Column:
