@@ -20,7 +20,7 @@ def _col(c: Column | str) -> Column:
 def is_int_text(c: Column | str) -> Column:
     """True for integer text, false for other text, null for null."""
     col = _col(c)
-    return col.rlike(_INT_PATTERN) & F.trim(col).try_cast("int").isNotNull()
+    return F.when(col.isNotNull(), col.rlike(_INT_PATTERN) & F.trim(col).try_cast("int").isNotNull())
 
 
 def int_or_null(c: Column | str) -> Column:

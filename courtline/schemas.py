@@ -29,6 +29,9 @@ RAW_COLUMNS: tuple[str, ...] = (
     "winner_rank", "winner_rank_points", "loser_rank", "loser_rank_points",
 )
 
+# Columns some result files add after the raw layout; a file scan always has them.
+OPTIONAL_FILE_COLUMNS: tuple[str, ...] = ("notes",)
+
 # The eight fields that identify a match row before player lookup.
 MATCH_FIELDS: tuple[str, ...] = (
     "tourney_id", "winner_seed", "winner_entry", "winner_name",

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.tokens import normalize_nulls
-from courtline.schemas import DEFAULT_TOURS, RAW_COLUMNS
+from courtline.schemas import DEFAULT_TOURS, OPTIONAL_FILE_COLUMNS, RAW_COLUMNS
 from courtline.session import materialize
 
 FILE_SCHEMA = "tour string, path string, landed_at timestamp, body string"
@@ -137,10 +137,11 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 
 def header_names(files: DataFrame) -> list[str]:
-    """Distinct column names over all headers: the raw layout first, then any others by name."""
+    """Column names of a scan: the raw layout, the optional file columns, then other header names by name."""
     first_lines = files.select(F.explode(split_csv_line(F.element_at(split_lines(F.col("body")), 1))).alias("n"))
     found = {r["n"] for r in first_lines.distinct().collect() if r["n"] is not None}
-    return [*RAW_COLUMNS, *sorted(found - set(RAW_COLUMNS))]
+    known = (*RAW_COLUMNS, *OPTIONAL_FILE_COLUMNS)
+    return [*known, *sorted(found - set(known))]
 
 
 def aligned_rows(lines: DataFrame, names: Sequence[str]) -> DataFrame:
