@@ -15,3 +15,9 @@ def parse_compact_date(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     text = col.cast("string")
     return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+
+
+def coerce_date(c: Column | str) -> Column:
+    """A date from a date, a timestamp or date text (compact ``yyyymmdd`` or ISO); bad text is null."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(parse_compact_date(col), col.cast("string").try_cast("date"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from courtline.functions.casts import int_or_null
 from courtline.functions.names import fold_name
 from courtline.operators.lookup import new_keys_only
-from courtline.operators.ranking import assign_dense_ids
 from courtline.plans import dimensions as dims
 from courtline.plans import matches as facts
 from courtline.plans.sqltext import (

@@ -16,15 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.plans import loads
-from courtline.plans.sqltext import (
-    DISTINCT_MATCHES_CTE,
-    DISTINCT_PLAYERS_CTE,
-    DISTINCT_TOURNAMENTS_CTE,
-    PLAYER_CANDIDATES_CTE,
-    chosen_rows_cte,
-    compact_date,
-    int_text,
-)
+from courtline.plans.sqltext import chosen_rows_cte, compact_date, int_text
 from courtline.schemas import DEFAULT_TOURS, MATCHES, PLAYERS, TOURNAMENTS
 from courtline.session import new_work_dir
 from courtline.sources.raw import chosen_tours
@@ -154,122 +146,154 @@ def unknown_tournament_matches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # --- reference SQL -----------------------------------------------------------
+# Builders over a CTE of chosen, token-nulled rows (with tour_pos) and named store relations.
 
-_FRESH_PLAYERS = f"""{chosen_rows_cte()},
-{PLAYER_CANDIDATES_CTE},
-pf AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY name, ioc
-                                 ORDER BY tour_pos, role_pos, source_file, line_no) AS rn
-    FROM cand WHERE name IS NOT NULL AND ioc IS NOT NULL) WHERE rn = 1),
-fp AS (
-  SELECT CAST(row_number() OVER (ORDER BY tour_pos, role_pos, source_file, line_no) AS BIGINT) AS id,
-         name, hand, {int_text('ht')} AS ht, ioc FROM pf)"""
 
-FRESH_PLAYER_TABLE_SQL = f"WITH {_FRESH_PLAYERS} SELECT * FROM fp"
-
-FRESH_TOURNAMENT_TABLE_SQL = f"""WITH {chosen_rows_cte()},
-tf AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY tourney_id ORDER BY tour_pos, source_file, line_no) AS rn
-    FROM r WHERE tourney_id IS NOT NULL AND tourney_name IS NOT NULL) WHERE rn = 1)
-SELECT CAST(row_number() OVER (ORDER BY tour_pos, source_file, line_no) AS BIGINT) AS id,
-       tourney_id, tourney_name, surface, {int_text('draw_size')} AS draw_size, tourney_level,
-       {compact_date('tourney_date')} AS tourney_date, {compact_date('tourney_date')} AS tourney_start_date
-FROM tf"""
-
-FRESH_FULL_LOAD_SQL = f"""WITH {_FRESH_PLAYERS},
-{DISTINCT_MATCHES_CTE},
-res AS (
-  SELECT dm.*, w.id AS winner_id, l.id AS loser_id FROM dm
-  LEFT JOIN fp w ON w.name = dm.winner_name
-  LEFT JOIN fp l ON l.name = dm.loser_name),
-kept AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY tourney_id, winner_id, loser_id
-                                 ORDER BY tour_pos, source_file, line_no) AS rk
-    FROM res WHERE tourney_id IS NOT NULL AND winner_id IS NOT NULL AND loser_id IS NOT NULL)
-  WHERE rk = 1)
-SELECT CAST(row_number() OVER (ORDER BY tour_pos, source_file, line_no, winner_id, loser_id) AS BIGINT) AS id,
-       tourney_id, CAST(winner_id AS BIGINT) AS winner_id, CAST(loser_id AS BIGINT) AS loser_id,
-       winner_entry, loser_entry, winner_name, loser_name, score
-FROM kept"""
-
-INSERT_NEW_PLAYERS_SQL = f"""WITH {chosen_rows_cte()},
-{PLAYER_CANDIDATES_CTE},
-pf AS (
-  SELECT * FROM (
-    SELECT c.*, row_number() OVER (PARTITION BY c.name, c.ioc
-                                   ORDER BY tour_pos, role_pos, source_file, line_no) AS rn
-    FROM cand c
-    WHERE c.name IS NOT NULL AND c.ioc IS NOT NULL
-      AND NOT EXISTS (SELECT 1 FROM player_store s WHERE s.name = c.name AND s.ioc = c.ioc))
-  WHERE rn = 1)
-SELECT CAST((SELECT coalesce(max(id), 0) FROM player_store)
+def new_players_sql(rows: str, store: str) -> str:
+    """Players a load of ``rows`` appends to ``store``."""
+    return f"""SELECT CAST((SELECT coalesce(max(id), 0) FROM {store})
             + row_number() OVER (ORDER BY tour_pos, role_pos, source_file, line_no) AS BIGINT) AS id,
        name, hand, {int_text('ht')} AS ht, ioc
-FROM pf"""
-
-INSERT_NEW_TOURNAMENTS_SQL = f"""WITH {chosen_rows_cte()},
-tf AS (
-  SELECT * FROM (
-    SELECT x.*, row_number() OVER (PARTITION BY x.tourney_id ORDER BY tour_pos, source_file, line_no) AS rn
-    FROM r x
-    WHERE x.tourney_id IS NOT NULL AND x.tourney_name IS NOT NULL
-      AND NOT EXISTS (SELECT 1 FROM tournament_store s WHERE s.tourney_id = x.tourney_id))
-  WHERE rn = 1)
-SELECT CAST((SELECT coalesce(max(id), 0) FROM tournament_store)
+FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY c.name, c.ioc
+                                 ORDER BY tour_pos, role_pos, source_file, line_no) AS rn
+  FROM (SELECT tour_pos, 0 AS role_pos, source_file, line_no, winner_name AS name, winner_hand AS hand,
+               winner_ht AS ht, winner_ioc AS ioc FROM {rows}
+        UNION ALL
+        SELECT tour_pos, 1, source_file, line_no, loser_name, loser_hand, loser_ht, loser_ioc FROM {rows}) c
+  WHERE c.name IS NOT NULL AND c.ioc IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM {store} s WHERE s.name = c.name AND s.ioc = c.ioc))
+WHERE rn = 1"""
+
+
+def new_tournaments_sql(rows: str, store: str) -> str:
+    """Tournaments a load of ``rows`` appends to ``store``."""
+    return f"""SELECT CAST((SELECT coalesce(max(id), 0) FROM {store})
             + row_number() OVER (ORDER BY tour_pos, source_file, line_no) AS BIGINT) AS id,
        tourney_id, tourney_name, surface, {int_text('draw_size')} AS draw_size, tourney_level,
        {compact_date('tourney_date')} AS tourney_date, {compact_date('tourney_date')} AS tourney_start_date
-FROM tf"""
-
-INSERT_NEW_MATCHES_SQL = f"""WITH {chosen_rows_cte()},
-{DISTINCT_MATCHES_CTE},
-res AS (
-  SELECT dm.*, w.id AS winner_id, l.id AS loser_id FROM dm
-  LEFT JOIN player_store w ON w.name = dm.winner_name
-  LEFT JOIN player_store l ON l.name = dm.loser_name),
-kept AS (
+FROM (
+  SELECT x.*, row_number() OVER (PARTITION BY x.tourney_id ORDER BY tour_pos, source_file, line_no) AS rn
+  FROM {rows} x
+  WHERE x.tourney_id IS NOT NULL AND x.tourney_name IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM {store} s WHERE s.tourney_id = x.tourney_id))
+WHERE rn = 1"""
+
+
+def resolved_matches_sql(rows: str, players: str) -> str:
+    """Distinct match rows of ``rows`` paired with every player of ``players`` sharing the name."""
+    return f"""SELECT d.tourney_id, d.winner_seed, d.winner_entry, d.winner_name, d.loser_seed, d.loser_entry,
+       d.loser_name, d.score, d.tour_pos, d.source_file, d.line_no,
+       CAST(w.id AS BIGINT) AS winner_id, CAST(l.id AS BIGINT) AS loser_id
+FROM (
   SELECT * FROM (
-    SELECT x.*, row_number() OVER (PARTITION BY x.tourney_id, x.winner_id, x.loser_id
-                                   ORDER BY tour_pos, source_file, line_no) AS rk
-    FROM res x
-    WHERE x.tourney_id IS NOT NULL AND x.winner_id IS NOT NULL AND x.loser_id IS NOT NULL
-      AND NOT EXISTS (SELECT 1 FROM match_store s WHERE s.tourney_id = x.tourney_id
-                      AND s.winner_id = x.winner_id AND s.loser_id = x.loser_id))
-  WHERE rk = 1)
-SELECT CAST((SELECT coalesce(max(id), 0) FROM match_store)
+    SELECT *, row_number() OVER (
+             PARTITION BY tourney_id, winner_seed, winner_entry, winner_name,
+                          loser_seed, loser_entry, loser_name, score
+             ORDER BY tour_pos, source_file, line_no) AS rn
+    FROM {rows}) WHERE rn = 1) d
+LEFT JOIN {players} w ON w.name = d.winner_name
+LEFT JOIN {players} l ON l.name = d.loser_name"""
+
+
+def new_matches_sql(rows: str, players: str, store: str) -> str:
+    """Matches a load of ``rows`` appends to ``store``, names resolved against ``players``."""
+    return f"""SELECT CAST((SELECT coalesce(max(id), 0) FROM {store})
             + row_number() OVER (ORDER BY tour_pos, source_file, line_no, winner_id, loser_id) AS BIGINT) AS id,
-       tourney_id, CAST(winner_id AS BIGINT) AS winner_id, CAST(loser_id AS BIGINT) AS loser_id,
-       winner_entry, loser_entry, winner_name, loser_name, score
-FROM kept"""
-
-_DIMENSION_COUNTS = f"""{chosen_rows_cte()},
-{PLAYER_CANDIDATES_CTE},
-{DISTINCT_PLAYERS_CTE},
-{DISTINCT_TOURNAMENTS_CTE}"""
-
-LOAD_DIMENSIONS_SQL = f"""WITH {_DIMENSION_COUNTS},
-np AS ({INSERT_NEW_PLAYERS_SQL.replace('WITH ', 'WITH ', 1)}),
-nt AS ({INSERT_NEW_TOURNAMENTS_SQL})
-SELECT 'players' AS table_name, CAST((SELECT count(*) FROM dp) AS BIGINT) AS writer_input,
-       CAST((SELECT count(*) FROM np) AS BIGINT) AS inserted,
-       CAST((SELECT count(*) FROM dp) - (SELECT count(*) FROM np) AS BIGINT) AS skipped
+       tourney_id, winner_id, loser_id, winner_entry, loser_entry, winner_name, loser_name, score
+FROM (
+  SELECT x.*, row_number() OVER (PARTITION BY x.tourney_id, x.winner_id, x.loser_id
+                                 ORDER BY tour_pos, source_file, line_no) AS rk
+  FROM ({resolved_matches_sql(rows, players)}) x
+  WHERE x.tourney_id IS NOT NULL AND x.winner_id IS NOT NULL AND x.loser_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM {store} s WHERE s.tourney_id = x.tourney_id
+                    AND s.winner_id = x.winner_id AND s.loser_id = x.loser_id))
+WHERE rk = 1"""
+
+
+def distinct_player_count_sql(rows: str) -> str:
+    return f"""(SELECT count(*) FROM (
+  SELECT DISTINCT winner_name, winner_hand, winner_ht, winner_ioc FROM {rows}
+  UNION SELECT DISTINCT loser_name, loser_hand, loser_ht, loser_ioc FROM {rows}))"""
+
+
+def distinct_tournament_count_sql(rows: str) -> str:
+    return f"""(SELECT count(*) FROM (
+  SELECT DISTINCT tourney_id, tourney_name, surface, draw_size, tourney_level, tourney_date FROM {rows}))"""
+
+
+def _report_row(table: str, writer_input: str, inserted: str) -> str:
+    return (f"SELECT '{table}' AS table_name, CAST({writer_input} AS BIGINT) AS writer_input, "
+            f"CAST({inserted} AS BIGINT) AS inserted, CAST({writer_input} - {inserted} AS BIGINT) AS skipped")
+
+
+_EMPTY_PLAYERS = "(SELECT CAST(NULL AS BIGINT) AS id, CAST(NULL AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS ioc WHERE false)"
+_EMPTY_TOURNAMENTS = "(SELECT CAST(NULL AS BIGINT) AS id, CAST(NULL AS VARCHAR) AS tourney_id WHERE false)"
+_EMPTY_MATCHES = ("(SELECT CAST(NULL AS BIGINT) AS id, CAST(NULL AS VARCHAR) AS tourney_id, "
+                  "CAST(NULL AS BIGINT) AS winner_id, CAST(NULL AS BIGINT) AS loser_id WHERE false)")
+_FULL = f"""{chosen_rows_cte()},
+np AS ({new_players_sql('r', 'player_store')}),
+ap AS (SELECT id, name, ioc FROM player_store UNION ALL SELECT id, name, ioc FROM np),
+nt AS ({new_tournaments_sql('r', 'tournament_store')}),
+known_t AS (SELECT id, tourney_id FROM tournament_store UNION ALL SELECT id, tourney_id FROM nt),
+nm AS ({new_matches_sql('r', 'ap', 'match_store')})"""
+
+FRESH_PLAYER_TABLE_SQL = f"WITH {chosen_rows_cte()} {new_players_sql('r', _EMPTY_PLAYERS)}"
+FRESH_TOURNAMENT_TABLE_SQL = f"WITH {chosen_rows_cte()} {new_tournaments_sql('r', _EMPTY_TOURNAMENTS)}"
+FRESH_FULL_LOAD_SQL = f"""WITH {chosen_rows_cte()},
+fp AS ({new_players_sql('r', _EMPTY_PLAYERS)})
+{new_matches_sql('r', 'fp', _EMPTY_MATCHES)}"""
+
+INSERT_NEW_PLAYERS_SQL = f"WITH {chosen_rows_cte()} {new_players_sql('r', 'player_store')}"
+INSERT_NEW_TOURNAMENTS_SQL = f"WITH {chosen_rows_cte()} {new_tournaments_sql('r', 'tournament_store')}"
+INSERT_NEW_MATCHES_SQL = f"WITH {chosen_rows_cte()} {new_matches_sql('r', 'player_store', 'match_store')}"
+
+LOAD_DIMENSIONS_SQL = f"""WITH {_FULL}
+{_report_row('players', distinct_player_count_sql('r'), '(SELECT count(*) FROM np)')}
 UNION ALL
-SELECT 'tournaments', CAST((SELECT count(*) FROM dt) AS BIGINT), CAST((SELECT count(*) FROM nt) AS BIGINT),
-       CAST((SELECT count(*) FROM dt) - (SELECT count(*) FROM nt) AS BIGINT)"""
+{_report_row('tournaments', distinct_tournament_count_sql('r'), '(SELECT count(*) FROM nt)')}"""
 
 LOAD_MATCHES_SQL = f"""WITH {chosen_rows_cte()},
-{DISTINCT_MATCHES_CTE},
-res AS (
-  SELECT dm.* FROM dm
-  LEFT JOIN player_store w ON w.name = dm.winner_name
-  LEFT JOIN player_store l ON l.name = dm.loser_name),
-nm AS ({INSERT_NEW_MATCHES_SQL})
-SELECT 'matches' AS table_name, CAST((SELECT count(*) FROM res) AS BIGINT) AS writer_input,
-       CAST((SELECT count(*) FROM nm) AS BIGINT) AS inserted,
-       CAST((SELECT count(*) FROM res) - (SELECT count(*) FROM nm) AS BIGINT) AS skipped"""
+nm AS ({new_matches_sql('r', 'player_store', 'match_store')})
+{_report_row('matches', f"(SELECT count(*) FROM ({resolved_matches_sql('r', 'player_store')}))",
+             '(SELECT count(*) FROM nm)')}"""
+
+FULL_LOAD_SQL = f"""WITH {_FULL}
+{_report_row('players', distinct_player_count_sql('r'), '(SELECT count(*) FROM np)')}
+UNION ALL
+{_report_row('tournaments', distinct_tournament_count_sql('r'), '(SELECT count(*) FROM nt)')}
+UNION ALL
+{_report_row('matches', f"(SELECT count(*) FROM ({resolved_matches_sql('r', 'ap')}))", '(SELECT count(*) FROM nm)')}"""
+
+RERUN_LOAD_NOOP_SQL = f"""WITH {_FULL}
+{_report_row('players', distinct_player_count_sql('r'), '0')}
+UNION ALL
+{_report_row('tournaments', distinct_tournament_count_sql('r'), '0')}
+UNION ALL
+{_report_row('matches', f"(SELECT count(*) FROM ({resolved_matches_sql('r', 'ap')}))", '0')}"""
+
+LOAD_RESTART_AFTER_STOP_SQL = f"""WITH {_FULL}
+SELECT 'players' AS table_name, CAST((SELECT count(*) FROM np) AS BIGINT) AS inserted
+UNION ALL SELECT 'tournaments', CAST((SELECT count(*) FROM nt) AS BIGINT)
+UNION ALL SELECT 'matches', CAST((SELECT count(*) FROM nm) AS BIGINT)"""
+
+UNKNOWN_TOURNAMENT_MATCHES_SQL = f"""WITH {_FULL}
+SELECT tourney_id, CAST(count(*) AS BIGINT) AS new_matches FROM nm
+WHERE NOT EXISTS (SELECT 1 FROM known_t k WHERE k.tourney_id = nm.tourney_id)
+GROUP BY tourney_id"""
+
+_LANDED_EARLY = "landed_at < TIMESTAMPTZ '2015-01-01 00:00:00+00'"
+INCREMENTAL_LOAD_BY_LANDING_SQL = f"""WITH {chosen_rows_cte()},
+e AS (SELECT * FROM r WHERE {_LANDED_EARLY}),
+np1 AS ({new_players_sql('e', 'player_store')}),
+ap1 AS (SELECT id, name, ioc FROM player_store UNION ALL SELECT id, name, ioc FROM np1),
+nm1 AS ({new_matches_sql('e', 'ap1', 'match_store')}),
+am1 AS (SELECT id, tourney_id, winner_id, loser_id FROM match_store
+        UNION ALL SELECT id, tourney_id, winner_id, loser_id FROM nm1),
+np2 AS ({new_players_sql('r', 'ap1')}),
+ap2 AS (SELECT id, name, ioc FROM ap1 UNION ALL SELECT id, name, ioc FROM np2),
+nm2 AS ({new_matches_sql('r', 'ap2', 'am1')})
+SELECT * FROM nm1 UNION ALL SELECT * FROM nm2"""
 
 
 # --- continuous load ---------------------------------------------------------

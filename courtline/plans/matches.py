@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.operators.dedup import distinct_first, first_per_key
-from courtline.operators.lookup import attach_ids, new_keys_only, sized_broadcast
+from courtline.operators.lookup import attach_ids, new_keys_only
 from courtline.operators.ranking import assign_dense_ids
 from courtline.plans.dimensions import require_columns
 from courtline.schemas import MATCH_FIELDS, MATCHES
