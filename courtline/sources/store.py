@@ -35,7 +35,8 @@ class ParquetStore:
     """Players, tournaments and matches tables in ``root/<table name>``.
 
     ``base`` maps a table name to the path of an existing table whose rows the
-    store starts from; those rows are read, never written.
+    store starts from; those rows are read with the declared schema and never
+    written.
     """
 
     spark: SparkSession
@@ -59,7 +60,7 @@ class ParquetStore:
         """Full scan with the declared schema: the base rows, then the appended ones."""
         parts = []
         if spec.name in self.base:
-            parts.append(conform(self.spark.read.parquet(self.base[spec.name]), spec))
+            parts.append(self.spark.read.schema(spec.schema).parquet(self.base[spec.name]))
         if path_exists(self.spark, self.path(spec)):
             parts.append(self.spark.read.schema(spec.schema).parquet(self.path(spec)))
         if not parts:
