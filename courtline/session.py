@@ -28,12 +28,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder this is a reliable checkpoint, so a lost executor
-    re-reads the written partitions instead of recomputing them.  Without one the
-    frame is persisted to memory and disk.
+    re-reads the written partitions instead of recomputing them.  The frame is
+    cached while the checkpoint is written, so its input is read only once.
+    Without a checkpoint folder the frame stays persisted to memory and disk.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        try:
+            return persisted.checkpoint(eager=True)
+        finally:
+            persisted.unpersist()
     persisted.count()
     return persisted
 

@@ -80,7 +80,7 @@ def _read_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for uri in batch["uri"]:
             filesystem, path = pafs.FileSystem.from_uri(uri)
             with filesystem.open_input_stream(path) as stream:
-                bodies.append(stream.read().decode("utf-8"))
+                bodies.append(stream.read().decode("utf-8-sig"))
         yield pd.DataFrame({
             "tour": batch["tour"], "path": batch["path"],
             "landed_at": pd.to_datetime(batch["modified_ms"], unit="ms", utc=True),

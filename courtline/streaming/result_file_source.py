@@ -68,7 +68,7 @@ class ResultFileStreamReader(DataSourceStreamReader):
         filesystem, _ = pafs.FileSystem.from_uri(partition.root)
         for mtime, path, tour, full in partition.files:
             with filesystem.open_input_stream(full) as stream:
-                body = stream.read().decode("utf-8")
+                body = stream.read().decode("utf-8-sig")
             landed = dt.datetime.fromtimestamp(mtime / 1e9, tz=dt.timezone.utc)
             yield (tour, path, landed, body)
 

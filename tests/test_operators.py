@@ -38,3 +38,17 @@ def test_sized_broadcast_only_below_the_limit(spark):
     joined = spark.range(100).join(sized_broadcast(small, 10), "id")
     assert joined.count() == 5 and "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert big.where(F.col("id") < 3).count() == 3
+
+
+def test_materialize_reads_its_input_once(spark):
+    from courtline.session import materialize
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            reads.add(len(b))
+            yield b
+
+    frame = materialize(spark.range(60).mapInPandas(counted, "id long"))
+    assert frame.count() == 60 and reads.value == 60
