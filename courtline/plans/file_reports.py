@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.schemas import DEFAULT_TOURS, RAW_COLUMNS
-from courtline.sources.result_files import split_lines
 from courtline.sources.tables import read_table
 
 
+def split_lines(body: Column) -> Column:
+    """Non-empty lines of a file body held in a table row; lines end in ``\\n`` or ``\\r\\n``."""
+    return F.filter(F.split(body, r"\r?\n", -1), lambda x: x != F.lit(""))
+
+
 def selected(path: Column, tours: Sequence[str]) -> Column:
     """True when a tour scan reads the file: directly in a chosen tour folder, name ending in ``.csv``."""
     parts = F.split(path, "/", -1)

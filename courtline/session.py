@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +48,39 @@ def materialize(df: DataFrame) -> DataFrame:
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for range partitioning: the session's shuffle partition setting."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+_BYTE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def conf_bytes(spark: SparkSession, key: str, default: str) -> int:
+    """A size setting such as ``128m`` or ``134217728b`` in bytes."""
+    text = str(spark.conf.get(key, default)).strip().lower()
+    match = re.fullmatch(r"([0-9]+)\s*([a-z]*)", text)
+    if not match or match.group(2) not in _BYTE_UNITS:
+        raise ValueError(f"{key} is not a size: {text!r}")
+    return int(match.group(1)) * _BYTE_UNITS[match.group(2)]
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+@contextmanager
+def staged_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Write ``df`` once as a Parquet table in a fresh work folder and yield it read back.
+
+    Jobs that read the same derived rows several times (each step its own
+    columns) then scan a columnar table with pruning instead of recomputing
+    the rows.  The folder is made here and removed on exit.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        _delete(spark, path)

@@ -6,27 +6,31 @@ in its folder whose name ends in lower-case ``.csv`` (names starting with
 
 Spark's own file sources skip names starting with ``_`` or ``.``, so the
 folders are listed here through the Hadoop file system of the session (file
-metadata only, as Spark's file index does), and each file's bytes are read once
-by a task.  Everything after that runs as Spark expressions: lines are split,
-each line is split on commas outside double quotes and unquoted, and fields
-are aligned to columns by the file's own header, so files with shuffled,
-missing or extra columns stack correctly.
+metadata only, as Spark's file index does).  The listing becomes a small frame
+spread over tasks by bytes; each task streams its files through a CSV reader
+and emits Arrow batches of bounded size, so no file is ever held whole in
+memory and quoted fields may span lines.  Fields are aligned to columns by
+each file's own header, so files with shuffled, missing or extra columns stack
+correctly.  The column set is found first by a pass that reads only the first
+record of every file.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.tokens import normalize_nulls
 from courtline.schemas import DEFAULT_TOURS, OPTIONAL_FILE_COLUMNS, RAW_COLUMNS
-from courtline.session import materialize
+from courtline.session import conf_bytes
 
-FILE_SCHEMA = "tour string, path string, landed_at timestamp, body string"
+LISTING_SCHEMA = "tour string, path string, uri string, landed_at timestamp"
+BATCH_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,7 @@ class ResultFile:
     path: str        # relative: <tour>/<name>
     uri: str         # absolute, as the file system names it
     modified_ms: int
+    size: int
 
 
 def is_result_file_name(name: str) -> bool:
@@ -48,13 +53,13 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def folder_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool, int, str]] | None:
-    """``(name, is_file, modified_ms, uri)`` of the entries directly in ``folder``; None if absent."""
+def folder_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool, int, str, int]] | None:
+    """``(name, is_file, modified_ms, uri, size)`` of the entries directly in ``folder``; None if absent."""
     fs, hpath = _fs_and_path(spark, folder)
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return None
-    return [(s.getPath().getName(), bool(s.isFile()), int(s.getModificationTime()), s.getPath().toString())
-            for s in fs.listStatus(hpath)]
+    return [(s.getPath().getName(), bool(s.isFile()), int(s.getModificationTime()), s.getPath().toString(),
+             int(s.getLen())) for s in fs.listStatus(hpath)]
 
 
 def list_tour_files(spark: SparkSession, root: str, tour: str) -> list[ResultFile]:
@@ -64,104 +69,137 @@ def list_tour_files(spark: SparkSession, root: str, tour: str) -> list[ResultFil
     if entries is None:
         raise FileNotFoundError(f"tour folder not found: {folder}")
     files = sorted(
-        (ResultFile(tour, f"{tour}/{name}", uri, mtime)
-         for name, is_file, mtime, uri in entries if is_file and is_result_file_name(name)),
+        (ResultFile(tour, f"{tour}/{name}", uri, mtime, size)
+         for name, is_file, mtime, uri, size in entries if is_file and is_result_file_name(name)),
         key=lambda f: f.path)
     if not files:
         raise FileNotFoundError(f"no .csv file in tour folder: {folder}")
     return files
 
 
-def _read_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs as pafs
+def list_result_files(spark: SparkSession, root: str, tours: Sequence[str] = DEFAULT_TOURS) -> DataFrame:
+    """The result files of ``tours`` as a frame ``tour, path, uri, landed_at``, spread over tasks.
 
-    for batch in batches:
-        bodies = []
-        for uri in batch["uri"]:
-            filesystem, path = pafs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(path) as stream:
-                bodies.append(stream.read().decode("utf-8-sig"))
-        yield pd.DataFrame({
-            "tour": batch["tour"], "path": batch["path"],
-            "landed_at": pd.to_datetime(batch["modified_ms"], unit="ms", utc=True),
-            "body": bodies,
-        })
-
-
-def read_result_files(spark: SparkSession, root: str, tours: Sequence[str] = DEFAULT_TOURS) -> DataFrame:
-    """One row per result file of ``tours``: ``tour, path, landed_at, body``, each file read once.
-
-    ``landed_at`` is the file's modification time.  Every chosen tour must hold a
-    result file, else a not-found error is raised before anything is read.
+    ``landed_at`` is the file's modification time.  There is one task per
+    ``spark.sql.files.maxPartitionBytes`` of input, and at least one per core
+    while there are files for it.  Every chosen tour must hold a result file,
+    else a not-found error is raised before anything is read.
     """
     files = [f for tour in tours for f in list_tour_files(spark, root, tour)]
     listing = spark.createDataFrame(
         [(f.tour, f.path, f.uri, f.modified_ms) for f in files],
-        "tour string, path string, uri string, modified_ms long")
-    spread = listing.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism)))
-    return spread.mapInPandas(_read_bodies, FILE_SCHEMA)
-
+        "tour string, path string, uri string, modified_ms long",
+    ).select("tour", "path", "uri", F.timestamp_millis("modified_ms").alias("landed_at"))
+    per_task = max(1, conf_bytes(spark, "spark.sql.files.maxPartitionBytes", "128m"))
+    by_bytes = math.ceil(sum(f.size for f in files) / per_task)
+    tasks = max(1, min(len(files), max(by_bytes, spark.sparkContext.defaultParallelism)))
+    return listing.repartition(tasks)
 
-# --- parsing -----------------------------------------------------------------
 
-# A comma outside double quotes: an even number of quotes follows it to the end of the line.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# --- reading -----------------------------------------------------------------
 
+def _records(uri: str):
+    """Non-empty CSV records of one file, streamed; a UTF-8 byte-order mark is dropped."""
+    import csv
+    import io
 
-def split_csv_line(line: Column) -> Column:
-    """Fields of one CSV line: split on commas outside quotes, quotes removed, ``""`` read as ``"``."""
-    raw = F.split(line, _FIELD_SEPARATOR, -1)
-    return F.transform(raw, lambda x: F.when(
-        x.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
-    ).otherwise(x))
-
+    from pyarrow import fs as pafs
 
-def split_lines(body: Column) -> Column:
-    """Non-empty lines of a file body; lines end in ``\\n`` or ``\\r\\n``."""
-    return F.filter(F.split(body, r"\r?\n", -1), lambda x: x != F.lit(""))
+    filesystem, path = pafs.FileSystem.from_uri(uri)
+    with filesystem.open_input_stream(path) as raw, io.TextIOWrapper(raw, encoding="utf-8-sig", newline="") as text:
+        for record in csv.reader(text):
+            if record:
+                yield record
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Per file the header names, then one row per data line with its 1-based number and fields."""
-    lines = split_lines(F.col("body"))
-    with_header = files.select(
-        "tour", "path", "landed_at",
-        split_csv_line(F.element_at(lines, 1)).alias("_names"),
-        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("_data"))
-    return with_header.select(
-        "tour", "path", "landed_at", "_names",
-        F.posexplode("_data").alias("_pos", "_line"),
-    ).select("tour", "path", "landed_at", "_names",
-             (F.col("_pos") + 1).cast("long").alias("line_no"),
-             split_csv_line(F.col("_line")).alias("_fields"))
+def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The header names of each listed file (its first record only)."""
+    for batch in batches:
+        names = []
+        for uri in batch.column("uri").to_pylist():
+            names.extend(next(_records(uri), []))
+        yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string())})
 
 
-def header_names(files: DataFrame) -> list[str]:
+def header_names(listing: DataFrame) -> list[str]:
     """Column names of a scan: the raw layout, the optional file columns, then other header names by name."""
-    first_lines = files.select(F.explode(split_csv_line(F.element_at(split_lines(F.col("body")), 1))).alias("n"))
-    found = {r["n"] for r in first_lines.distinct().collect() if r["n"] is not None}
+    found = listing.mapInArrow(_header_batches, "name string").distinct().collect()
     known = (*RAW_COLUMNS, *OPTIONAL_FILE_COLUMNS)
-    return [*known, *sorted(found - set(known))]
+    return [*known, *sorted({r["name"] for r in found} - set(known))]
+
+
+def _record_reader(names: Sequence[str], batch_rows: int = BATCH_ROWS):
+    """A ``mapInArrow`` function: listed files in, their data records out, aligned to ``names``.
 
+    A record's line number counts data records from 1, after the header and
+    without blank lines.  A field under no header name is dropped; a name the
+    file's header lacks, or a short record, gives null.
+    """
+    names = list(names)
+
+    def chunk(tour, path, landed, first_line, header_pos, rows):
+        width = max(header_pos.values(), default=-1) + 1
+        padded = [r[:width] if len(r) >= width else r + [None] * (width - len(r)) for r in rows]
+        columns = list(zip(*padded)) if padded else []
+        n = len(rows)
+        data = {
+            "tour": pa.array([tour] * n, pa.string()),
+            "path": pa.array([path] * n, pa.string()),
+            "landed_at": pa.array([landed] * n, pa.timestamp("us", tz="UTC")),
+            "line_no": pa.array(range(first_line, first_line + n), pa.int64()),
+        }
+        for name in names:
+            i = header_pos.get(name)
+            data[name] = pa.array(columns[i] if i is not None and columns else [None] * n, pa.string())
+        return pa.RecordBatch.from_pydict(data)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch.to_pydict()
+            for tour, path, uri, landed in zip(listed["tour"], listed["path"], listed["uri"], listed["landed_at"]):
+                records = _records(uri)
+                header = next(records, None)
+                if header is None:
+                    continue
+                header_pos: dict[str, int] = {}
+                for i, name in enumerate(header):
+                    header_pos.setdefault(name, i)
+                rows, first_line = [], 1
+                for record in records:
+                    rows.append(record)
+                    if len(rows) == batch_rows:
+                        yield chunk(tour, path, landed, first_line, header_pos, rows)
+                        first_line += len(rows)
+                        rows = []
+                if rows:
+                    yield chunk(tour, path, landed, first_line, header_pos, rows)
+
+    return read
+
+
+def read_records(listing: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``tour, path, landed_at, line_no`` and one column per name for every data record of the listed files.
+
+    Missing-value tokens are made null.  Each file is read once, by one task.
+    """
+    schema = "tour string, path string, landed_at timestamp, line_no long, " + ", ".join(
+        f"`{n.replace('`', '``')}` string" for n in names)
+    rows = listing.mapInArrow(_record_reader(names), schema)
+    return rows.select("tour", "path", "landed_at", "line_no", *[normalize_nulls(n).alias(n) for n in names])
 
-def aligned_rows(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One column per name, taken from the field under that name in the line's own header."""
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-        return normalize_nulls(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))).alias(name)
 
-    return lines.select("tour", "path", "landed_at", "line_no", *[field(n) for n in names])
+def read_listed_files(listing: DataFrame) -> DataFrame:
+    """Rows of the listed result files, aligned by header name, tokens made null."""
+    return read_records(listing, header_names(listing))
 
 
 def scan_tours(spark: SparkSession, root: str, tours: Sequence[str] = DEFAULT_TOURS) -> DataFrame:
     """Rows of every result file of ``tours``, aligned by header name, tokens made null.
 
     Columns: ``tour, path, landed_at, line_no``, the 49 raw fields and any other
-    header names.  Each file is read once; the read is materialized so that the
-    header pass and the row pass share it.
+    header names.  The header pass runs now; the rows are read when the frame is used.
     """
-    files = materialize(read_result_files(spark, root, tours))
-    return aligned_rows(file_lines(files), header_names(files))
+    return read_listed_files(list_result_files(spark, root, tours))
 
 
 def scan_tour(spark: SparkSession, root: str, tour: str = "wta") -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtline.plans.arrival_loads import load_files_in_order
 from courtline.schemas import DEFAULT_TOURS
-from courtline.session import materialize
-from courtline.sources.result_files import aligned_rows, as_raw_rows, file_lines, header_names
+from courtline.session import materialize, staged_table
+from courtline.sources.result_files import as_raw_rows, read_listed_files
 from courtline.sources.store import ParquetStore
 from courtline.streaming.result_file_source import SOURCE_NAME, ResultFileSource
 
@@ -52,7 +52,8 @@ def stream_csv_folders(spark: SparkSession, root: str, store: ParquetStore, chec
         files = materialize(batch)
         if files.isEmpty():
             return
-        rows = as_raw_rows(aligned_rows(file_lines(files), header_names(files)))
-        load_files_in_order(store, rows, tours, batch_id)
+        parsed = as_raw_rows(read_listed_files(files.repartition(spark.sparkContext.defaultParallelism)))
+        with staged_table(parsed, f"stream-batch-{batch_id}") as rows:
+            load_files_in_order(store, rows, tours, batch_id)
 
     return stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()

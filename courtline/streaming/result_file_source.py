@@ -6,6 +6,10 @@ offered once its modification time (its landing time) is known; the offset is
 the high-water mark ``(modified time, path)`` of the files offered so far and
 lives in the query's checkpoint, so a restarted query resumes after the last
 committed file.  Files are expected to land in that order, as deliveries do.
+
+The source offers file names only (the listing layout of
+:func:`courtline.sources.result_files.list_result_files`); each micro-batch
+reads its files in parallel tasks with the same reader as a batch scan.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from courtline.sources.result_files import FILE_SCHEMA, is_result_file_name
+from courtline.sources.result_files import LISTING_SCHEMA, is_result_file_name
 
 SOURCE_NAME = "courtline_result_files"
 
@@ -30,7 +34,8 @@ def _list(root: str, tours: list[str]) -> list[tuple[int, str, str, str]]:
         infos = filesystem.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/{tour}", allow_not_found=True))
         for info in infos:
             if info.type == pafs.FileType.File and is_result_file_name(info.base_name):
-                found.append((int(info.mtime_ns), f"{tour}/{info.base_name}", tour, info.path))
+                uri = f"{root.rstrip('/')}/{tour}/{info.base_name}"
+                found.append((int(info.mtime_ns), f"{tour}/{info.base_name}", tour, uri))
     return sorted(found)
 
 
@@ -63,14 +68,9 @@ class ResultFileStreamReader(DataSourceStreamReader):
         return [_Files(chosen[i:i + step], self.root) for i in range(0, len(chosen), step)]
 
     def read(self, partition: _Files) -> Iterator[tuple]:
-        from pyarrow import fs as pafs
-
-        filesystem, _ = pafs.FileSystem.from_uri(partition.root)
-        for mtime, path, tour, full in partition.files:
-            with filesystem.open_input_stream(full) as stream:
-                body = stream.read().decode("utf-8-sig")
+        for mtime, path, tour, uri in partition.files:
             landed = dt.datetime.fromtimestamp(mtime / 1e9, tz=dt.timezone.utc)
-            yield (tour, path, landed, body)
+            yield (tour, path, uri, landed)
 
     def commit(self, end: dict) -> None:
         return None
@@ -84,7 +84,7 @@ class ResultFileSource(DataSource):
         return SOURCE_NAME
 
     def schema(self) -> str:
-        return FILE_SCHEMA
+        return LISTING_SCHEMA
 
     def streamReader(self, schema) -> DataSourceStreamReader:
         return ResultFileStreamReader(self.options)

@@ -82,3 +82,26 @@ def test_parser_agrees_with_a_reference_csv_reader(spark, scratch_dir):
     got = sorted(tuple(r) for r in scan_tour(spark, root, "wta").select("line_no", *header).collect())
     expected = sorted((i + 1, *[None if v in NULL_TOKENS else v for v in row]) for i, row in enumerate(rows))
     assert got == expected
+
+
+def test_quoted_fields_may_span_lines(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "multiline")
+    # Made-up values: a quoted name holding a line break, then a blank line.
+    _write(root, "wta/m.csv", 'tourney_id,tourney_name\r\nT1,"Two\r\nlines"\r\n\r\nT2,Open\r\n')
+    got = sorted(tuple(r) for r in scan_tour(spark, root, "wta").select("line_no", "tourney_id", "tourney_name")
+                 .collect())
+    assert got == [(1, "T1", "Two\r\nlines"), (2, "T2", "Open")]
+
+
+def test_long_files_are_read_in_batches_with_continuous_line_numbers(spark, scratch_dir):
+    from courtline.sources.result_files import BATCH_ROWS
+
+    root = os.path.join(scratch_dir, "long")
+    n = 2 * BATCH_ROWS + 7
+    _write(root, "wta/long.csv", "score,tourney_id\n" + "".join(f"s{i},T{i}\n" for i in range(1, n + 1)))
+    _write(root, "wta/short.csv", "tourney_id\nS1\n")
+    rows = scan_tour(spark, root, "wta").select("path", "line_no", "tourney_id", "score")
+    got = {(r["path"], r["line_no"]): (r["tourney_id"], r["score"]) for r in rows.collect()}
+    assert len(got) == n + 1
+    assert all(got[("wta/long.csv", i)] == (f"T{i}", f"s{i}") for i in range(1, n + 1))
+    assert got[("wta/short.csv", 1)] == ("S1", None)
