@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from courtline.plans.dimensions import distinct_players, distinct_tournaments, new_players, new_tournaments
 from courtline.plans.matches import distinct_matches, new_matches, resolve_player_ids
 from courtline.schemas import DEFAULT_TOURS, LOAD_REPORT_SCHEMA, MATCHES, PLAYERS, TOURNAMENTS
+from courtline.session import keep_empty_branches
 from courtline.sources.raw import chosen_tours
 from courtline.sources.store import ParquetStore
 
@@ -48,11 +49,7 @@ def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _observed_rows(obs: Observation) -> int | None:
-    """The observed row count, or None when the job pruned the observed branch.
-
-    Adaptive execution drops a branch whose join partner is empty, and then
-    no metric is reported.
-    """
+    """The observed row count, or None when the job did not report it."""
     try:
         return int(obs.get["rows"])
     except Exception:
@@ -62,13 +59,15 @@ def _observed_rows(obs: Observation) -> int | None:
 def _append_new(store: ParquetStore, spec, candidates: DataFrame, build_new) -> tuple[int, int]:
     """Append ``build_new(candidates, stored, base_id)``; return (writer input, inserted).
 
-    Both counts are observed during the one write job, so a step normally costs
-    that job plus the read of the largest stored id.
+    Both counts are observed during the one write job, so a step costs that job
+    plus the read of the largest stored id, also when nothing is new.  A count
+    that is not reported is computed by a separate job.
     """
     base_id = store.max_id(spec)
     counted_in, seen = _counted(candidates)
     fresh, written = _counted(build_new(counted_in, store.read(spec), base_id))
-    store.append(spec, fresh)
+    with keep_empty_branches(store.spark):
+        store.append(spec, fresh)
     writer_input = _observed_rows(seen)
     if writer_input is None:
         writer_input = candidates.count()

@@ -84,3 +84,29 @@ def staged_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
         yield spark.read.parquet(path)
     finally:
         _delete(spark, path)
+
+
+AQE_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+AQE_EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
+
+@contextmanager
+def keep_empty_branches(spark: SparkSession) -> Iterator[None]:
+    """Run the enclosed jobs with adaptive execution's empty-relation pruning off.
+
+    The pruning replaces a plan whose join partner turned out empty by an empty
+    relation, which also drops the observed metrics below it.  Loads that count
+    their input on the write job keep those counts this way, instead of
+    recounting the input when nothing is new.  The setting is restored after.
+    """
+    before = spark.conf.get(AQE_EXCLUDED_RULES, None)
+    rules = [r for r in (before or "").split(",") if r.strip()]
+    if AQE_EMPTY_RELATION_RULE not in rules:
+        spark.conf.set(AQE_EXCLUDED_RULES, ",".join([*rules, AQE_EMPTY_RELATION_RULE]))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(AQE_EXCLUDED_RULES)
+        else:
+            spark.conf.set(AQE_EXCLUDED_RULES, before)
