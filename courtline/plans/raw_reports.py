@@ -5,8 +5,6 @@ Every job reads ``match_rows`` from a folder of tables and returns a DataFrame.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,19 +170,19 @@ FROM x GROUP BY source_file"""
 def cross_file_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Per file, the distinct lines whose 49 raw fields also occur as a line of another file.
 
-    The files holding each line content are reduced to their smallest and
+    A line's content is one struct of its 49 fields; struct equality treats
+    nulls in the same place as equal, so the content is a single grouping and
+    join key.  The files holding each content are reduced to their smallest and
     largest name by an aggregate with a map-side step, so a content repeated in
-    a third of all rows is never gathered in one task.  The lines whose content
-    spans two files or more are then kept by a null-safe semi join, in which
-    adaptive execution splits a hot content's partition.
+    a third of all rows is never gathered in one task.  Lines whose content spans
+    two files or more are then kept by a semi join, in which adaptive execution
+    splits a hot content's partition.
     """
-    lines = _raw(spark, tables).select("source_file", "line_no", *RAW_COLUMNS).distinct()
-    spread = lines.groupBy(*RAW_COLUMNS).agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
-    shared = spread.where(F.col("_lo") != F.col("_hi")).select(
-        *[F.col(c).alias(f"_shared_{i}") for i, c in enumerate(RAW_COLUMNS)])
-    same = reduce(lambda a, b: a & b,
-                  [lines[c].eqNullSafe(shared[f"_shared_{i}"]) for i, c in enumerate(RAW_COLUMNS)])
-    hits = lines.join(shared, same, "left_semi")
+    lines = _raw(spark, tables).select(
+        "source_file", "line_no", F.struct(*RAW_COLUMNS).alias("content")).distinct()
+    spread = lines.groupBy("content").agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
+    shared = spread.where(F.col("_lo") != F.col("_hi")).select(F.col("content").alias("_shared"))
+    hits = lines.join(shared, lines["content"] == shared["_shared"], "left_semi")
     return hits.groupBy("source_file").agg(F.count_distinct("line_no").alias("shared_lines"))
 
 
