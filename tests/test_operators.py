@@ -52,3 +52,21 @@ def test_materialize_reads_its_input_once(spark):
 
     frame = materialize(spark.range(60).mapInPandas(counted, "id long"))
     assert frame.count() == 60 and reads.value == 60
+
+
+def test_distinct_first_on_a_struct_order_equals_one_struct_minimum(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("k", T.StringType()),
+        T.StructField("o", T.StructType([T.StructField("unit", T.IntegerType()),
+                                         T.StructField("file", T.StringType()),
+                                         T.StructField("line", T.LongType())])),
+    ])
+    rows = [("a", (2, "f1", 1)), ("a", (1, "f2", 9)), ("a", (1, "f2", 3)), ("a", (1, "f3", 1)),
+            ("b", (1, None, 4)), ("b", (1, None, 2)), ("b", (1, "f1", 1)),
+            (None, (3, "f1", None)), (None, (3, "f1", 7)), ("c", (1, "f1", 5))]
+    df = spark.createDataFrame(rows, schema)
+    got = {r["k"]: tuple(r["o"]) for r in distinct_first(df, ["k"], "o").collect()}
+    one_min = {r["k"]: tuple(r["o"]) for r in df.groupBy("k").agg(F.min("o").alias("o")).collect()}
+    assert got == one_min == {"a": (1, "f2", 3), "b": (1, None, 2), None: (3, "f1", None), "c": (1, "f1", 5)}
