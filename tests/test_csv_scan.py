@@ -105,3 +105,21 @@ def test_long_files_are_read_in_batches_with_continuous_line_numbers(spark, scra
     assert len(got) == n + 1
     assert all(got[("wta/long.csv", i)] == (f"T{i}", f"s{i}") for i in range(1, n + 1))
     assert got[("wta/short.csv", 1)] == ("S1", None)
+
+
+def test_listing_spreads_files_over_tasks_by_bytes(spark, scratch_dir):
+    from courtline.sources.result_files import list_result_files
+
+    root = os.path.join(scratch_dir, "spread")
+    for i in range(30):
+        _write(root, f"wta/f{i:02d}.csv", "tourney_id,score\n" + "T1,6-0 6-0\n" * 200)
+    size = os.path.getsize(os.path.join(root, "wta/f00.csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    try:
+        listing = list_result_files(spark, root, ("wta",))
+        assert listing.rdd.getNumPartitions() == 30
+        assert listing.count() == 30
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert scan_tour(spark, root, "wta").count() == 30 * 200
