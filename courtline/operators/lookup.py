@@ -1,8 +1,8 @@
 """Key lookups against stored tables.
 
-A stored dimension grows with the data, so it is broadcast only after its row
-count has been checked against a limit; above the limit the join is a shuffle
-join, where adaptive execution splits skewed keys (a hot player name).
+A stored dimension grows with the data, so joins leave the choice of a broadcast to
+Spark, which knows the sizes; in a shuffle join adaptive execution splits skewed
+keys (a hot player name).
 """
 
 from __future__ import annotations
@@ -13,17 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_CONF = "courtline.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def attach_ids(
     rows: DataFrame,
@@ -37,7 +26,7 @@ def attach_ids(
 
     Each match adds a row (shared names multiply rows); no match leaves
     ``out_col`` null.  A null key matches nothing.  ``lookup`` should already be
-    narrowed and, where small, wrapped by :func:`sized_broadcast`.
+    narrowed.
     """
     right = lookup.select(F.col(right_key).alias("_lk_key"), F.col(id_col).alias(out_col)).where(
         F.col("_lk_key").isNotNull()

@@ -1,15 +1,13 @@
 """Dense surrogate ids in a given order, computed in parallel.
 
 A window with no partition key would send every row to one task.  Instead the
-rows are range-partitioned on the order, sorted inside each partition and
-numbered locally; each partition's offset is the running total of the sizes of
-the partitions before it (one row per partition, so that table is tiny and is
-broadcast).  Sizes and numbers read the same range shuffle, which the query
-computes once and reuses.  Sorting on the order plus every other column makes
-each partition's content and order a pure function of the input, so a lost
-executor recomputes exactly the same ids; given a unique order, the ids do not
-depend on the number of partitions or workers.  ``materialize=True`` also
-checkpoints the numbered rows for long lineages.
+rows are range-partitioned on the order, sorted inside each partition, numbered
+locally and written to the shared work folder once.  Each partition's offset is the
+running total of the sizes of the partitions before it (one row per partition,
+so that table is tiny and is broadcast).  Range bounds are sampled, so they can
+differ each time they are computed; sizes and numbers therefore both read the
+written rows.  Given a unique order, the ids do not depend on the number of
+partitions or workers.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.session import default_partitions, materialize as checkpoint
+from courtline.session import default_partitions, staged
 
 
 def assign_dense_ids(
@@ -28,7 +26,6 @@ def assign_dense_ids(
     id_col: str = "id",
     base: int = 0,
     num_partitions: int | None = None,
-    materialize: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` = ``base`` + 1, 2, ... following ``order_by`` (which should be unique)."""
     spark = df.sparkSession
@@ -41,8 +38,7 @@ def assign_dense_ids(
         .sortWithinPartitions(*keys, *tiebreak)
         .withColumns({"_rk_part": F.spark_partition_id(), "_rk_seq": F.monotonically_increasing_id()})
     )
-    if materialize:
-        tagged = checkpoint(tagged)
+    tagged = staged(tagged, "numbered")
     before = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (
         tagged.groupBy("_rk_part")

@@ -59,14 +59,13 @@ def _observed_rows(obs: Observation) -> int | None:
 def _append_new(store: ParquetStore, spec, candidates: DataFrame, build_new) -> tuple[int, int]:
     """Append ``build_new(candidates, stored, base_id)``; return (writer input, inserted).
 
-    Both counts are observed during the one write job, so a step costs that job
-    plus the read of the largest stored id, also when nothing is new.  A count
-    that is not reported is computed by a separate job.
+    The input is observed while the new rows are numbered, the rest while they are
+    written.  A count that is not reported is computed by a separate job.
     """
     base_id = store.max_id(spec)
     counted_in, seen = _counted(candidates)
-    fresh, written = _counted(build_new(counted_in, store.read(spec), base_id))
     with keep_empty_branches(store.spark):
+        fresh, written = _counted(build_new(counted_in, store.read(spec), base_id))
         store.append(spec, fresh)
     writer_input = _observed_rows(seen)
     if writer_input is None:

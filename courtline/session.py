@@ -45,6 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return persisted
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table to a fresh work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, and readers get a columnar
+    table.  The folder stays, as lazy frames may read it at any later time.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for range partitioning: the session's shuffle partition setting."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

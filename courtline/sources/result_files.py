@@ -37,7 +37,7 @@ BATCH_ROWS = 8192
 class ResultFile:
     tour: str
     path: str        # relative: <tour>/<name>
-    uri: str         # absolute, as the file system names it
+    uri: str         # absolute, with special characters escaped
     modified_ms: int
     size: int
 
@@ -58,7 +58,7 @@ def folder_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool, in
     fs, hpath = _fs_and_path(spark, folder)
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return None
-    return [(s.getPath().getName(), bool(s.isFile()), int(s.getModificationTime()), s.getPath().toString(),
+    return [(s.getPath().getName(), bool(s.isFile()), int(s.getModificationTime()), s.getPath().toUri().toString(),
              int(s.getLen())) for s in fs.listStatus(hpath)]
 
 
@@ -132,14 +132,18 @@ def _record_reader(names: Sequence[str], batch_rows: int = BATCH_ROWS):
     """A ``mapInArrow`` function: listed files in, their data records out, aligned to ``names``.
 
     A record's line number counts data records from 1, after the header and
-    without blank lines.  A field under no header name is dropped; a name the
-    file's header lacks, or a short record, gives null.
+    without blank lines.  A name the file's header lacks, or a short record, gives
+    null.  A record longer than its header, or a header that repeats a name, raises
+    an error, as its fields can't be told apart.
     """
     names = list(names)
 
     def chunk(tour, path, landed, first_line, header_pos, rows):
-        width = max(header_pos.values(), default=-1) + 1
-        padded = [r[:width] if len(r) >= width else r + [None] * (width - len(r)) for r in rows]
+        width = len(header_pos)
+        for i, r in enumerate(rows):
+            if len(r) > width:
+                raise ValueError(f"{path}: data line {first_line + i} has {len(r)} fields, its header {width}")
+        padded = [r + [None] * (width - len(r)) for r in rows]
         columns = list(zip(*padded)) if padded else []
         n = len(rows)
         data = {
@@ -161,9 +165,9 @@ def _record_reader(names: Sequence[str], batch_rows: int = BATCH_ROWS):
                 header = next(records, None)
                 if header is None:
                     continue
-                header_pos: dict[str, int] = {}
-                for i, name in enumerate(header):
-                    header_pos.setdefault(name, i)
+                header_pos = {name: i for i, name in enumerate(header)}
+                if len(header_pos) < len(header):
+                    raise ValueError(f"{path}: the header repeats a name")
                 rows, first_line = [], 1
                 for record in records:
                     rows.append(record)

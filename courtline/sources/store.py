@@ -1,6 +1,7 @@
 """The three stored tables as Parquet folders under one root.
 
-Loads only append: a stored row is never rewritten, so a load can be rerun
+Each append goes to a folder of its own and becomes visible with one small file
+in ``_commits``, so readers see all of it or none.  Loads only append: a stored row is never rewritten, so a load can be rerun
 after any failure and appends only what is still missing.  A store can sit on
 top of existing read-only tables (``base``): it reads them together with its
 own appended rows and writes only to its own folder, so starting from given
@@ -9,6 +10,7 @@ tables needs no copy.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -23,11 +25,15 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
 
 
 @dataclass
@@ -48,8 +54,8 @@ class ParquetStore:
 
     def ensure(self, spec: TableSpec) -> None:
         """Create the table's own folder, empty, if it does not exist yet."""
-        if not path_exists(self.spark, self.path(spec)):
-            self.spark.createDataFrame([], spec.schema).write.mode("ignore").parquet(self.path(spec))
+        fs, commits = file_system(self.spark, f"{self.path(spec)}/_commits")
+        fs.mkdirs(commits)
 
     def ensure_all(self) -> "ParquetStore":
         for spec in (PLAYERS, TOURNAMENTS, MATCHES):
@@ -61,20 +67,30 @@ class ParquetStore:
         parts = []
         if spec.name in self.base:
             parts.append(self.spark.read.schema(spec.schema).parquet(self.base[spec.name]))
-        if path_exists(self.spark, self.path(spec)):
-            parts.append(self.spark.read.schema(spec.schema).parquet(self.path(spec)))
+        if committed := self.committed(spec):
+            parts.append(self.spark.read.schema(spec.schema).parquet(*committed))
         if not parts:
             return self.spark.createDataFrame([], spec.schema)
         return reduce(lambda a, b: a.unionByName(b), parts)
 
+    def committed(self, spec: TableSpec) -> list[str]:
+        """Folders of the appends that were completed."""
+        fs, commits = file_system(self.spark, f"{self.path(spec)}/_commits")
+        if not fs.exists(commits):
+            return []
+        return sorted(f"{self.path(spec)}/{s.getPath().getName()}" for s in fs.listStatus(commits))
+
     def max_id(self, spec: TableSpec) -> int:
         """Largest stored id, 0 for an empty table."""
         value = self.read(spec).agg(F.max("id")).first()[0]
         return int(value) if value is not None else 0
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Append ``rows`` in one write job: one commit for the table."""
-        conform(rows, spec).write.mode("append").parquet(self.path(spec))
+        """Write ``rows`` to a new folder, then make it part of the table."""
+        name = f"append-{uuid.uuid4().hex}"
+        conform(rows, spec).write.parquet(f"{self.path(spec)}/{name}")
+        fs, commit = file_system(self.spark, f"{self.path(spec)}/_commits/{name}")
+        fs.create(commit, False).close()
 
 
 def store_over_tables(spark: SparkSession, root: str, players: str, tournaments: str, matches: str) -> ParquetStore:

@@ -45,7 +45,7 @@ def stream_csv_folders(spark: SparkSession, root: str, store: ParquetStore, chec
                        tours: Sequence[str] = DEFAULT_TOURS) -> StreamingQuery:
     """Load result CSV files as they land in the tour folders under ``root``."""
     spark.dataSource.register(ResultFileSource)
-    stream = (spark.readStream.format(SOURCE_NAME).option("root", root)
+    stream = (spark.readStream.format(SOURCE_NAME).option("root", root).option("log", f"{checkpoint}/offered-files")
               .option("tours", ",".join(tours)).load())
 
     def each(batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from courtline.operators import distinct_first, first_per_key, new_keys_only, sized_broadcast, union_by_name
+from courtline.operators import distinct_first, first_per_key, new_keys_only, union_by_name
 
 
 def test_distinct_first_treats_nulls_as_equal_and_keeps_the_smallest_order(spark):
@@ -30,16 +30,6 @@ def test_union_by_name_aligns_columns_and_fills_nulls(spark):
     assert got == [(1, "x", None), (2, None, "y")]
 
 
-def test_sized_broadcast_only_below_the_limit(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert "broadcast" in str(sized_broadcast(small, max_rows=10)._jdf.queryExecution().logical()).lower()
-    assert sized_broadcast(big, max_rows=10) is big
-    joined = spark.range(100).join(sized_broadcast(small, 10), "id")
-    assert joined.count() == 5 and "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert big.where(F.col("id") < 3).count() == 3
-
-
 def test_materialize_reads_its_input_once(spark):
     from courtline.session import materialize
 
