@@ -190,6 +190,6 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no benchmark item, columns unchanged."""
+    """The documents that hold no benchmark item, columns unchanged; rows without an id stay."""
     found = contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

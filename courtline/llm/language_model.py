@@ -315,7 +315,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     folder, parts = new_work_dir(docs.sparkSession, "pair-model"), shuffle_partitions(docs.sparkSession)
     training = rows.where(~F.col("held_out")).select("text")
     words, total = count_words(training, parts, folder)
-    model = count_pairs(training, words, total, parts, folder)
+    model = count_pairs(training, words, total, max(parts, total // (16 * PIECE)), folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

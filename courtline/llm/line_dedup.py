@@ -197,16 +197,17 @@ def without_repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MI
     """``docs`` less the lines that repeat earlier ones, columns unchanged.
 
     A document left without a word by this goes; others keep their order of lines.
-    ``n_chars``, where there is such a column, is brought up to date.
+    ``n_chars``, where there is such a column, is brought up to date; a column named
+    ``_gone`` is dropped.
     """
     gone = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    rows = docs.join(gone, "doc_id", "left")
+    rows = docs.drop("_gone").join(gone, "doc_id", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     rows = rows.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
     rows = rows.where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    return rows.select(*[c for c in docs.columns if c != "_gone"])
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,11 @@ def with_leaf(docs: DataFrame, domain: Column) -> DataFrame:
     return docs.withColumn("leaf", F.struct(*named))
 
 
+def docs_row(docs: DataFrame) -> Column:
+    """All columns but those that the mix adds, as one, so that none clashes with a column used on the way."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("leaf", "epoch", "domain")]).alias("row")
+
+
 def cut_points(sizes: DataFrame, budgets: DataFrame, epochs: int, seed: int) -> DataFrame:
     """For each leaf and epoch, the last (order, doc_id) that its budget admits.
 
@@ -117,7 +122,8 @@ def mixed(
     epochs: int = 2,
     seed: int = 7,
 ) -> DataFrame:
-    """The documents chosen for the mix, with ``epoch``, ``domain`` and ``tokens`` added.
+    """The documents chosen for the mix, with ``epoch`` and ``domain`` added; earlier columns of these names,
+    and one named ``leaf``, go.
 
     The budget is ``share`` of all tokens in ``docs``.  A document may appear once
     per epoch, up to ``epochs`` times.  A document longer than what is left ends
@@ -127,8 +133,7 @@ def mixed(
     """
     domain = domain_of_source(F.col("source")) if domain is None else domain
     weights = {"domain": DOMAIN_WEIGHTS, "lang": LANG_WEIGHTS} if weights is None else weights
-    names = docs.columns
-    rows = with_leaf(docs.where(F.col("doc_id").isNotNull()), domain)
+    rows = with_leaf(docs.where(F.col("doc_id").isNotNull()), domain).select(docs_row(docs), "leaf", "doc_id", "text")
     tokens = F.size(F.array_remove(F.split(text_of(), SPACES), "")).cast("bigint")
     sizes = staged(rows.select("leaf", "doc_id", tokens.alias("tokens")), "mix-sizes")
     leaves = sizes.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).select("leaf.*", "tokens")
@@ -143,7 +148,7 @@ def mixed(
     here = F.struct("epoch", _slice(order).alias("slice"))
     edge = F.struct(end["epoch"].alias("epoch"), end["slice"].alias("slice"))
     inside = end.isNull() | (here < edge) | ((here == edge) & (F.struct(order.alias("order"), "doc_id") <= end["last"]))
-    return taken.where(inside).select(*[f"`{c}`" for c in names if c not in ("epoch", "domain")], "epoch", F.col("leaf")["domain"].alias("domain"))
+    return taken.where(inside).select("row.*", "epoch", F.col("leaf")["domain"].alias("domain"))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

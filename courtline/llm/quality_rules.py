@@ -173,4 +173,5 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the fixed limits and every learned rule, columns unchanged."""
-    return judged(docs, rules_from(spark, docs, folder)).where("kept").select(*[f"`{c}`" for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return judged(rows, rules_from(spark, docs, folder)).where("kept").select("row.*")

@@ -103,7 +103,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """The document with the least id of each group of near duplicates, columns unchanged.
 
     Rows that repeat both id and text are reduced to one; rows without an id stay.
+    Where different texts share an id, all of them stay if one stands for its group,
+    so no group is lost.
     """
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    rows = docs.join(extra, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return rows.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    stands = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stands"))
+    rows = docs.join(stands.where("NOT stands").select("doc_id"), "doc_id", "left_anti")
+    rows = rows.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("hash"))
+    return rows.dropDuplicates(["doc_id", "hash"]).select("row.*")
