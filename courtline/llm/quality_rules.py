@@ -174,4 +174,6 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the fixed limits and every learned rule, columns unchanged."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return judged(rows, rules_from(spark, docs, folder)).where("kept").select("row.*")
+    verdicts = judged(rows, rules_from(spark, docs, folder)).select("row", "kept")
+    # Written first: a filter on the verdict would compute the statistics anew for each of its conditions.
+    return staged(verdicts, "judged").where("kept").select("row.*")
