@@ -21,6 +21,8 @@ from courtline.llm.common import documents, shuffle_partitions, staged, text_of
 #: Shorter lines are headings, list marks and the like, which repeat for good reason.
 MIN_CHARS = 30
 MAX_EDITS = 2
+#: Most lines of one segment that are held in memory together, on each side of a comparison.
+BLOCK = 1000
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -83,10 +85,11 @@ def edit_distance(a: str, b: str, most: int) -> int:
 
 
 def _by_key(pieces: DataFrame) -> DataFrame:
-    """(key, line) where a key belongs to two different lines at least.
+    """(key, line, block, blocks) where a key belongs to two different lines at least.
 
     ``pieces`` rows carry arrays of keys and lines packed as 64-bit numbers, all of
-    one part of the hash range, so a part is sorted once as plain numbers.
+    one part of the hash range, so a part is sorted once as plain numbers.  The lines
+    of a key are dealt into ``blocks`` blocks of at most ``BLOCK`` lines.
     """
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
@@ -97,13 +100,16 @@ def _by_key(pieces: DataFrame) -> DataFrame:
         fresh = np.ones(len(keys), dtype=bool)
         fresh[1:] = (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])
         keys, lines = keys[fresh], lines[fresh]
-        twice = np.zeros(len(keys), dtype=bool)
-        same = keys[1:] == keys[:-1]
-        twice[1:] |= same
-        twice[:-1] |= same
-        return pa.table({"key": keys[twice], "line": lines[twice]})
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        sizes = np.diff(starts, append=len(keys))
+        rank, size = np.arange(len(keys)) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
+        twice = size > 1
+        return pa.table({
+            "key": keys[twice], "line": lines[twice],
+            "block": (rank // BLOCK)[twice].astype(np.int32), "blocks": (-(-size // BLOCK))[twice].astype(np.int32),
+        })
 
-    return pieces.groupBy("part").applyInArrow(run, "key bigint, line bigint")
+    return pieces.groupBy("part").applyInArrow(run, "key bigint, line bigint, block int, blocks int")
 
 
 def _pieces(lines: DataFrame, edits: int, parts: int) -> DataFrame:
@@ -139,35 +145,52 @@ def _pieces(lines: DataFrame, edits: int, parts: int) -> DataFrame:
     return lines.mapInArrow(run, "part int, keys binary, lines binary")
 
 
+class Seen:
+    """Lines met so far, with their letter counts."""
+
+    def __init__(self) -> None:
+        self.texts: list[str] = []
+        self.counts = np.zeros((16, 64), dtype=np.int32)
+
+    def add(self, text: str, letters: np.ndarray) -> None:
+        if len(self.texts) == len(self.counts):
+            self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
+        self.counts[len(self.texts)] = letters
+        self.texts.append(text)
+
+    def has_near(self, text: str, letters: np.ndarray, edits: int) -> bool:
+        """Whether a line lies within ``edits`` edits; an edit changes the letter counts by two at most."""
+        apart = np.abs(self.counts[: len(self.texts)] - letters).sum(axis=1)
+        return any(edit_distance(self.texts[i], text, edits) <= edits for i in np.nonzero(apart <= 2 * edits)[0].tolist())
+
+
 def _compared(meeting: DataFrame, edits: int) -> DataFrame:
-    """Lines that come within ``edits`` edits of an earlier one, from rows (key, place, line, text).
+    """Lines that come within ``edits`` edits of an earlier one, from rows (key, low, high, block, line, text).
 
-    Rows arrive sorted by key and place, so each key's lines are a run.  A line is
-    compared with the earlier ones of its run until one fits; letter counts, which
-    change by at most two per edit, rule out most before the distance is taken.
+    Rows arrive sorted by key, pair of blocks and place, so what one pair of blocks
+    holds is a run.  A line is compared with the earlier ones of the other
+    block until one fits, or with those of its own where a block is paired with itself.
     """
 
     def letters(text: str) -> np.ndarray:
-        return np.bincount(np.frombuffer(text.encode(), dtype=np.uint8) & 63, minlength=64).astype(np.int32)
+        return np.bincount(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) & 63, minlength=64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, texts, counts = None, [], np.zeros((16, 64), dtype=np.int32)
+        pair, seen = None, (Seen(), Seen())
         for batch in batches:
             out = []
-            for k, line, text in zip(batch.column("key").to_pylist(), batch.column("line").to_pylist(), batch.column("text").to_pylist()):
-                if k != key:
-                    key, texts = k, []
+            for key, low, high, block, line, text in zip(*[column.to_pylist() for column in batch.columns]):
+                if (key, low, high) != pair:
+                    pair = (key, low, high)
+                    for side in seen:
+                        side.texts.clear()
                 own = letters(text)
-                near = np.nonzero(np.abs(counts[: len(texts)] - own).sum(axis=1) <= 8 * edits)[0]
-                if any(edit_distance(texts[i], text, edits) <= edits for i in near.tolist()):
+                if seen[block == low and low != high].has_near(text, own, edits):
                     out.append(line)
-                if len(texts) == len(counts):
-                    counts = np.concatenate([counts, np.zeros_like(counts)])
-                counts[len(texts)] = own
-                texts.append(text)
+                seen[block != low].add(text, own)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64())], ["line"])
 
-    return meeting.select("key", "line", "text").mapInArrow(run, "line bigint")
+    return meeting.select("key", "low", "high", "block", "line", "text").mapInArrow(run, "line bigint")
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -185,7 +208,11 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("text").alias("text"))
     first = staged(first, "lines")
     keys = staged(_by_key(_pieces(first.select("line", "text"), edits, shuffle_partitions(spark))), "line-keys")
-    meeting = keys.join(first, "line").repartition(shuffle_partitions(spark), "key").sortWithinPartitions("key", "place")
+    # A segment in very many different lines: each pair of its blocks is a piece of work of its own.
+    meeting = keys.join(first, "line").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = meeting.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    pair = ["key", "low", "high"]
+    meeting = meeting.repartition(shuffle_partitions(spark), *pair).sortWithinPartitions(*pair, "place")
     near = staged(_compared(meeting, edits).distinct(), "near-lines")
     again = lines.select("doc_id", "line_no", "line").join(first.select("line", "place"), "line")
     again = again.join(near.withColumn("near", F.lit(True)), "line", "left")

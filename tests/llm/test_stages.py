@@ -1,11 +1,12 @@
 """Every pipeline stage on odd rows, on an empty table, and on what it is there to catch."""
 
 import random
+from hashlib import md5
 
 import pytest
 
 from courtline.llm.decontamination import keep_uncontaminated
-from courtline.llm.line_dedup import drop_repeated_lines, edit_distance, probes
+from courtline.llm.line_dedup import drop_repeated_lines, edit_distance, probes, repeated_lines
 from courtline.llm.mixing import mix_documents, mixed
 from courtline.llm.quality_rules import keep_good_documents
 from courtline.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
@@ -47,6 +48,15 @@ def test_repeated_lines_go_from_later_documents(spark, folder):
     assert out == {1: rows[0][1], 2: prose(2), 3: prose(3)}
 
 
+def test_near_lines_are_found_among_thousands_that_share_a_passage(spark):
+    # More different lines than one block holds, all with the same made-up beginning.
+    head = "This invented notice opens every page of the club's yearly report: "
+    rows = [(i, head + md5(str(i).encode()).hexdigest()) for i in range(2500)]
+    near = [(5000 + i, rows[i][1][:-4] + "-" + rows[i][1][-3:]) for i in range(0, 2500, 50)]
+    found = repeated_lines(frame(spark, rows + near)).collect()
+    assert sorted((r.doc_id, r.exact) for r in found) == [(i, False) for i, _ in near]
+
+
 def test_edit_distance_and_segments_on_random_pairs():
     pick = random.Random(5)
 
