@@ -15,6 +15,10 @@ from courtline.schemas import DEFAULT_TOURS, RAW_COLUMNS
 from courtline.sources.tables import read_table
 
 
+#: The first line of a body that isn't empty, found without splitting the rest.
+FIRST_LINE = r"^(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+
+
 def split_lines(body: Column) -> Column:
     """Non-empty lines of a file body held in a table row; lines end in ``\\n`` or ``\\r\\n``."""
     return F.filter(F.split(body, r"\r?\n", -1), lambda x: x != F.lit(""))
@@ -50,17 +54,18 @@ def csv_header_check(spark: SparkSession, tables: str, tours: Sequence[str] = DE
     """Per selected file: layout columns missing from its header, extra names, or a different order."""
     files = read_table(spark, tables, "csv_files").where(selected(F.col("path"), tours))
     layout = F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    header = F.split(F.element_at(split_lines(F.col("body")), 1), ",", -1)
-    h = files.select("path", header.alias("_h"))
-    missing = h.select("path", F.lit("missing").alias("problem"),
-                       F.explode(F.array_except(layout, F.col("_h"))).alias("column_name"))
-    extra = h.select("path", F.lit("extra").alias("problem"),
-                     F.explode(F.array_except(F.col("_h"), layout)).alias("column_name"))
-    holds_all = F.size(F.array_except(layout, F.col("_h"))) == 0
-    layout_order = F.filter(F.col("_h"), lambda x: F.array_contains(layout, x))
-    reordered = h.where(holds_all & (layout_order != layout)).select(
-        "path", F.lit("order").alias("problem"), F.lit(None).cast("string").alias("column_name"))
-    return missing.unionByName(extra).unionByName(reordered).distinct()
+    first_line = F.regexp_extract("body", FIRST_LINE, 1)
+    h = files.select("path", F.split(F.when(first_line != "", first_line), ",", -1).alias("_h"))
+    missing, extra = F.array_except(layout, F.col("_h")), F.array_except(F.col("_h"), layout)
+    reordered = (F.size(missing) == 0) & (F.filter("_h", lambda x: F.array_contains(layout, x)) != layout)
+
+    def problem(name: str, columns: Column) -> Column:
+        return F.transform(columns, lambda c: F.struct(F.lit(name).alias("problem"), c.alias("column_name")))
+
+    no_column = F.array(F.lit(None).cast("string"))
+    problems = F.concat(problem("missing", missing), problem("extra", extra),
+                        problem("order", F.filter(no_column, lambda _: reordered)))
+    return h.select("path", F.inline(problems)).distinct()
 
 
 _LAYOUT_LIST = "[" + ", ".join(f"'{c}'" for c in RAW_COLUMNS) + "]"

@@ -20,7 +20,7 @@ from courtline.plans.sqltext import chosen_rows_cte, compact_date, int_text
 from courtline.schemas import DEFAULT_TOURS, MATCHES, PLAYERS, TOURNAMENTS
 from courtline.session import new_work_dir
 from courtline.sources.raw import chosen_tours
-from courtline.sources.store import ParquetStore, store_over_tables
+from courtline.sources.store import ParquetStore, file_system, store_over_tables
 from courtline.sources.tables import read_table, table_path
 
 
@@ -311,7 +311,11 @@ def streaming_file_load(spark: SparkSession, tables: str) -> DataFrame:
         spark, work, table_path(tables, "player_store"), table_path(tables, "tournament_store"),
         table_path(tables, "match_store"))
     base = store.max_id(MATCHES)
-    query = stream_raw_rows(spark, tables, store, f"{work}/_checkpoint", glob="match_rows.parquet")
+    rows = table_path(tables, "match_rows")
+    fs, path = file_system(spark, rows)
+    # A stream watches folders; a table kept as one file is picked out of the folder of tables.
+    landing, glob = (rows, None) if fs.getFileStatus(path).isDirectory() else (tables, path.getName())
+    query = stream_raw_rows(spark, landing, store, f"{work}/_checkpoint", glob=glob)
     query.awaitTermination()
     return _appended(store, MATCHES, base)
 

@@ -5,11 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from courtline.plans.arrival_loads import load_files_in_order
+from courtline.plans.jobs import streaming_file_load
 from courtline.schemas import MATCHES, PLAYERS, TOURNAMENTS
 from courtline.sources.store import ParquetStore
 from courtline.streaming.file_stream import stream_raw_rows
 
 from tests.builders import raw_frame
+from tests.helpers import data_dir, spark_rows
 
 T0 = dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -58,3 +60,12 @@ def test_restarted_stream_with_nothing_new_changes_nothing(spark, scratch_dir):
     before = _tables(store)
     stream_raw_rows(spark, landing, store, f"{work}/checkpoint").awaitTermination()
     assert _tables(store) == before
+
+
+def test_a_table_of_many_part_files_loads_like_one_file(spark, scratch_dir):
+    given, parts = data_dir("sf0.001"), f"{scratch_dir}/tables-in-parts"
+    for name in ("match_rows", "player_store", "tournament_store", "match_store"):
+        # Dealt out at random, so the lines of a result file lie in several parts.
+        spark.read.parquet(f"{given}/{name}.parquet").repartition(5).write.parquet(f"{parts}/{name}.parquet")
+    whole = sorted(map(repr, spark_rows(streaming_file_load(spark, given))))
+    assert whole and sorted(map(repr, spark_rows(streaming_file_load(spark, parts)))) == whole
