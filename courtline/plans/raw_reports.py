@@ -170,16 +170,17 @@ FROM x GROUP BY source_file"""
 def cross_file_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Per file, the distinct lines whose 49 raw fields also occur as a line of another file.
 
-    A line's content is one struct of its 49 fields; struct equality treats
-    nulls in the same place as equal, so the content is a single grouping and
-    join key.  The files holding each content are reduced to their smallest and
+    A line's content is shuffled as one SHA-256 digest of its 49 fields.  The
+    files holding each content are reduced to their smallest and
     largest name by an aggregate with a map-side step, so a content repeated in
     a third of all rows is never gathered in one task.  Lines whose content spans
     two files or more are then kept by a semi join, in which adaptive execution
     splits a hot content's partition.
     """
+    # Each field follows its length, so a null and the border between two fields can't be mistaken.
+    fields = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in RAW_COLUMNS]
     lines = _raw(spark, tables).select(
-        "source_file", "line_no", F.struct(*RAW_COLUMNS).alias("content")).distinct()
+        "source_file", "line_no", F.sha2(F.concat(*fields), 256).alias("content")).distinct()
     spread = lines.groupBy("content").agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
     shared = spread.where(F.col("_lo") != F.col("_hi")).select(F.col("content").alias("_shared"))
     hits = lines.join(shared, lines["content"] == shared["_shared"], "left_semi")
