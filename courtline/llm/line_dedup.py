@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line, give or take a few edits.
+"""Group lines that equal each other, give or take a few edits, and remove those that repeat.
 
 Lines within ``k`` edits of each other share at least one of ``k + 1`` segments
 unchanged, shifted by no more than the edits allow.  Each line is therefore looked
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.common import documents, shuffle_partitions, staged, text_of
+from courtline.llm.components import components
 
 #: Shorter lines are headings, list marks and the like, which repeat for good reason.
 MIN_CHARS = 30
@@ -36,22 +37,52 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return out
 
 
+def reach(part: int, start: int, size: int, less: int, length: int, edits: int) -> tuple[int, int]:
+    """First and last place of a segment in a line of ``length`` characters, ``less`` more than its own line has.
+
+    Counted from the left, the k-th segment has moved by at most k edits; counted
+    from the right, by at most those that remain.
+    """
+    rest = edits - part
+    return max(start - part, start + less - rest, 0), min(start + part, start + less + rest, length - size)
+
+
 def probes(length: int, edits: int) -> set[tuple[int, int, int]]:
     """(segment, start, size) where a segment of a line of up to ``edits`` fewer characters may lie.
 
-    Counted from the left, the k-th segment has moved by at most k edits; counted
-    from the right, by at most those that remain.  Its own segments are among them.
+    The line's own segments are among them.
     """
     out = set()
     for less in range(edits + 1):
         if length - less > edits:
             for k, (start, size) in enumerate(segments(length - less, edits)):
-                low = max(start - k, start + less - (edits - k), 0)
-                high = min(start + k, start + less + (edits - k), length - size)
+                low, high = reach(k, start, size, less, length, edits)
                 out.update((k, at, size) for at in range(low, high + 1))
     return out
 
 
+def meeting_key(a: str, b: str, edits: int) -> int | None:
+    """Key of the first segment of the shorter line that lies within reach in the longer one.
+
+    Lines may share many keys; this one alone stands for the pair, so it is compared once.
+    """
+    a, b = sorted((a, b), key=lambda text: (len(text), text))
+    less = len(b) - len(a)
+    if less <= edits:
+        for k, (start, size) in enumerate(segments(len(a), edits)):
+            low, high = reach(k, start, size, less, len(b), edits)
+            part = a[start : start + size]
+            if b.find(part, low, high + size) >= 0:
+                return key_of(part, k)
+    return None
+
+
+def key_of(part: str, k: int) -> int:
+    """The key of a k-th segment, as a signed 64-bit number."""
+    key = xxhash.xxh3_64_intdigest(part, k)
+    return key - (1 << 64) if key >> 63 else key
+
+
 def edit_distance(a: str, b: str, most: int) -> int:
     """Edits between two texts, or ``most + 1`` if there are more.
 
@@ -149,63 +180,74 @@ class Seen:
     """Lines met so far, with their letter counts."""
 
     def __init__(self) -> None:
+        self.lines: list[int] = []
         self.texts: list[str] = []
         self.counts = np.zeros((16, 64), dtype=np.int32)
 
-    def add(self, text: str, letters: np.ndarray) -> None:
+    def add(self, line: int, text: str, letters: np.ndarray) -> None:
         if len(self.texts) == len(self.counts):
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
         self.counts[len(self.texts)] = letters
+        self.lines.append(line)
         self.texts.append(text)
 
-    def has_near(self, text: str, letters: np.ndarray, edits: int) -> bool:
-        """Whether a line lies within ``edits`` edits; an edit changes the letter counts by two at most."""
+    def near(self, key: int, text: str, letters: np.ndarray, edits: int) -> Iterator[int]:
+        """Places of the lines within ``edits`` edits that ``key`` stands for; an edit changes the letter counts by two at most."""
         apart = np.abs(self.counts[: len(self.texts)] - letters).sum(axis=1)
-        return any(edit_distance(self.texts[i], text, edits) <= edits for i in np.nonzero(apart <= 2 * edits)[0].tolist())
+        for i in np.nonzero(apart <= 2 * edits)[0].tolist():
+            if meeting_key(self.texts[i], text, edits) == key and edit_distance(self.texts[i], text, edits) <= edits:
+                yield i
 
 
 def _compared(meeting: DataFrame, edits: int) -> DataFrame:
-    """Lines that come within ``edits`` edits of an earlier one, from rows (key, low, high, block, line, text).
+    """(earlier, later) for every two lines within ``edits`` edits, from rows (key, low, high, block, line, text).
 
     Rows arrive sorted by key, pair of blocks and place, so what one pair of blocks
     holds is a run.  A line is compared with the earlier ones of the other
-    block until one fits, or with those of its own where a block is paired with itself.
+    block, or with those of its own where a block is paired with itself.
     """
 
     def letters(text: str) -> np.ndarray:
         return np.bincount(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) & 63, minlength=64)
 
+    def packed(earlier: list[int], later: list[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(earlier, pa.int64()), pa.array(later, pa.int64())], ["earlier", "later"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, seen = None, (Seen(), Seen())
+        earlier: list[int] = []
+        later: list[int] = []
         for batch in batches:
-            out = []
             for key, low, high, block, line, text in zip(*[column.to_pylist() for column in batch.columns]):
                 if (key, low, high) != pair:
                     pair = (key, low, high)
                     for side in seen:
                         side.texts.clear()
+                        side.lines.clear()
                 own = letters(text)
-                if seen[block == low and low != high].has_near(text, own, edits):
-                    out.append(line)
-                seen[block != low].add(text, own)
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64())], ["line"])
+                other = seen[block == low and low != high]
+                found = [other.lines[i] for i in other.near(key, text, own, edits)]
+                earlier += found
+                later += [line] * len(found)
+                seen[block != low].add(line, text, own)
+                if len(later) > 100_000:
+                    yield packed(earlier, later)
+                    earlier, later = [], []
+        yield packed(earlier, later)
 
-    return meeting.select("key", "low", "high", "block", "line", "text").mapInArrow(run, "line bigint")
+    return meeting.select("key", "low", "high", "block", "line", "text").mapInArrow(run, "earlier bigint, later bigint")
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, line_no, exact) of each line that repeats an earlier one within ``edits`` edits.
+def _linked(docs: DataFrame, edits: int, min_chars: int) -> tuple[DataFrame, DataFrame]:
+    """Every line as (doc_id, line_no, line, exact), and the links (earlier, later) between different lines.
 
-    Lines are what line feeds part, without the white space around them, and count
-    from ``min_chars`` characters.  Earlier means a smaller (doc_id, line_no).  Equal
-    lines become one row before anything is compared.  Null and empty texts have no
-    such lines; rows with a null id are not looked at.
+    ``line`` is a hash of the text, so equal lines are one before anything is compared.
     """
     spark = docs.sparkSession
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(text_of(), "\n")).alias("line_no", "text"))
     lines = lines.withColumn("text", F.regexp_replace("text", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")).where(F.length("text") >= min_chars)
     lines = lines.withColumn("line", F.xxhash64("text"))
-    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("text").alias("text"))
+    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("text").alias("text"), F.count("*").alias("copies"))
     first = staged(first, "lines")
     keys = staged(_by_key(_pieces(first.select("line", "text"), edits, shuffle_partitions(spark))), "line-keys")
     # A segment in very many different lines: each pair of its blocks is a piece of work of its own.
@@ -213,11 +255,43 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     meeting = meeting.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     pair = ["key", "low", "high"]
     meeting = meeting.repartition(shuffle_partitions(spark), *pair).sortWithinPartitions(*pair, "place")
-    near = staged(_compared(meeting, edits).distinct(), "near-lines")
-    again = lines.select("doc_id", "line_no", "line").join(first.select("line", "place"), "line")
-    again = again.join(near.withColumn("near", F.lit(True)), "line", "left")
+    links = staged(_compared(meeting, edits), "line-links")
     exact = F.struct("doc_id", "line_no") != F.col("place")
-    return again.where(exact | F.col("near")).select("doc_id", "line_no", exact.alias("exact"))
+    rows = lines.select("doc_id", "line_no", "line").join(first.select("line", "place", "copies"), "line")
+    return rows.select("doc_id", "line_no", "line", "copies", exact.alias("exact")), links
+
+
+def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_id, line_no, exact, line_id, links, class_id, class_links) of each line that has an equal or a near one.
+
+    Different lines within ``edits`` edits are linked, and what links reach is a class.
+    ``line_id`` is the same for equal lines, ``links`` counts the different lines near
+    this one, and ``class_links`` the links of the whole class.  ``exact`` marks lines
+    that equal an earlier one.
+    """
+    rows, links = _linked(docs, edits, min_chars)
+    counts = links.select(F.explode(F.array("earlier", "later")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    known = staged(counts.join(components(links), "node"), "line-classes")
+    sums = known.groupBy("component").agg((F.sum("links") / 2).cast("bigint").alias("class_links"))
+    known = known.join(sums, "component").withColumnRenamed("node", "line")
+    rows = rows.join(known, "line", "left").where((F.col("copies") > 1) | F.col("links").isNotNull())
+    none = F.lit(0).cast("bigint")
+    return rows.select(
+        "doc_id", "line_no", "exact", F.col("line").alias("line_id"), F.coalesce("links", none).alias("links"),
+        F.coalesce("component", "line").alias("class_id"), F.coalesce("class_links", none).alias("class_links"),
+    )
+
+
+def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_id, line_no, exact) of each line that repeats an earlier one within ``edits`` edits.
+
+    Lines are what line feeds part, without the white space around them, and count
+    from ``min_chars`` characters.  Earlier means a smaller (doc_id, line_no).  Null and
+    empty texts have no such lines; rows with a null id are not looked at.
+    """
+    rows, links = _linked(docs, edits, min_chars)
+    near = links.select(F.col("later").alias("line"), F.lit(True).alias("near")).distinct()
+    return rows.join(near, "line", "left").where(F.col("exact") | F.col("near")).select("doc_id", "line_no", "exact")
 
 
 def without_repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -237,9 +311,9 @@ def without_repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MI
     return rows.select(*[c for c in docs.columns if c != "_gone"])
 
 
-def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the corpus that repeats an earlier one."""
-    return repeated_lines(documents(spark, folder))
+def document_line_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every line of the corpus that has an equal or a near one."""
+    return line_classes(documents(spark, folder))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

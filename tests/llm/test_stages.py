@@ -6,7 +6,7 @@ from hashlib import md5
 import pytest
 
 from courtline.llm.decontamination import keep_uncontaminated
-from courtline.llm.line_dedup import drop_repeated_lines, edit_distance, probes, repeated_lines
+from courtline.llm.line_dedup import drop_repeated_lines, edit_distance, line_classes, probes, repeated_lines
 from courtline.llm.mixing import mix_documents, mixed
 from courtline.llm.quality_rules import keep_good_documents
 from courtline.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
@@ -57,6 +57,15 @@ def test_near_lines_are_found_among_thousands_that_share_a_passage(spark):
     assert sorted((r.doc_id, r.exact) for r in found) == [(i, False) for i, _ in near]
 
 
+def test_every_link_between_different_lines_is_counted(spark):
+    # Made-up lines: the second and third are near the first but not each other, the fifth copies the first.
+    line = "The invented committee met on a quiet Tuesday in the old hall."
+    texts = [line, line.replace("quiet", "qu__t"), line.replace("hall", "h__l"), prose(7), line, prose(7)]
+    found = {r.doc_id: r for r in line_classes(frame(spark, list(enumerate(texts)))).collect()}
+    assert {i: (r.links, r.class_links, r.exact) for i, r in found.items()} == {0: (2, 2, False), 1: (1, 2, False), 2: (1, 2, False), 3: (0, 0, False), 4: (2, 2, True), 5: (0, 0, True)}
+    assert len({found[i].class_id for i in (0, 1, 2, 4)}) == 1 and found[3].class_id == found[5].class_id != found[0].class_id
+
+
 def test_edit_distance_and_segments_on_random_pairs():
     pick = random.Random(5)
 
