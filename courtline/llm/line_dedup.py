@@ -21,11 +21,19 @@ from courtline.llm.components import components
 
 #: Shorter lines are headings, list marks and the like, which repeat for good reason.
 MIN_CHARS = 30
-MAX_EDITS = 2
 #: Most lines of one segment that are held in memory together, on each side of a comparison.
 BLOCK = 1000
 
 
+def allowed_edits(length: int) -> int:
+    """Edits between a line of ``length`` characters and a longer one that count as the same line.
+
+    Two up to 59 characters, and two more each time the length doubles from 60 on, so
+    that a replaced word does not hide a copy of a long line.
+    """
+    return 2 * max(1, (length // 30).bit_length())
+
+
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
     """(start, size) of ``edits + 1`` even parts of a line; the longer ones come last."""
     size, longer = divmod(length, edits + 1)
@@ -61,6 +69,12 @@ def probes(length: int, edits: int) -> set[tuple[int, int, int]]:
     return out
 
 
+def lookups(length: int) -> set[tuple[int, int, int]]:
+    """The probes of a line for every number of edits that it or a shorter line near it allows."""
+    most = allowed_edits(length)
+    return set().union(*[probes(length, edits) for edits in {allowed_edits(length - less) for less in range(min(most, length) + 1)}])
+
+
 def meeting_key(a: str, b: str, edits: int) -> int | None:
     """Key of the first segment of the shorter line that lies within reach in the longer one.
 
@@ -83,36 +97,48 @@ def key_of(part: str, k: int) -> int:
     return key - (1 << 64) if key >> 63 else key
 
 
+def shared_start(a: str, b: str) -> int:
+    """Number of characters that two texts have in common at their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def edit_distance(a: str, b: str, most: int) -> int:
     """Edits between two texts, or ``most + 1`` if there are more.
 
-    Bit-parallel over a band of the diagonals that ``most`` edits can reach: bit ``i``
-    of ``reach[e]`` says that ``e`` edits lead to row ``i`` of the band.
+    Equal ends are cut off first.  The rest is Myers' bit-parallel algorithm: ``up`` and
+    ``down`` hold the rows where a column of the distance table rises or falls by one.
     """
     if abs(len(a) - len(b)) > most:
         return most + 1
-    width = 2 * most + 1
-    full = (1 << width) - 1
-    # Before any character of b: row i of a costs i edits, and row 0 is bit `most`.
-    reach = [((1 << (most + e + 1)) - 1) & ~((1 << most) - 1) & full for e in range(most + 1)]
+    start = shared_start(a, b)
+    a, b = a[start:], b[start:]
+    end = shared_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    if not a or not b:
+        return min(len(a) + len(b), most + 1)
     where: dict[str, int] = {}
-    for i, c in enumerate(a[:most]):
-        where[c] = where.get(c, 0) | 1 << (most + 1 + i)
-    for j, c in enumerate(b):
-        # The band moves down one row; `where` holds, per character, the rows of the band that it ends.
-        new = j + most
-        if new < len(a):
-            where[a[new]] = where.get(a[new], 0) | 1 << (new + most + 1)
-        same = (where.get(c, 0) >> (j + 1)) & full
-        past = reach[0]
-        reach[0] &= same
-        for e in range(1, most + 1):
-            before, own = past, reach[e]
-            # match or change keep the bit, dropping b's character moves one row up the band
-            reach[e] = ((own & same) | before | (before >> 1) | (reach[e - 1] << 1)) & full
-            past = own
-    end = len(a) - len(b) + most
-    return next((e for e in range(most + 1) if reach[e] >> end & 1), most + 1)
+    for i, c in enumerate(a):
+        where[c] = where.get(c, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, distance = full, 0, len(a)
+    for left, c in zip(range(len(b) - 1, -1, -1), b):
+        same = where.get(c, 0)
+        level = same | down
+        across = (((same & up) + up) ^ up) | same
+        rise, fall = down | (full & ~(across | up)), up & across
+        distance += bool(rise & last) - bool(fall & last)
+        if distance - left > most:  # each character left lowers it by one at most
+            return most + 1
+        rise, fall = rise << 1 | 1, fall << 1
+        up, down = (fall | ~(level | rise)) & full, rise & level & full
+    return min(distance, most + 1)
 
 
 def _by_key(pieces: DataFrame) -> DataFrame:
@@ -143,7 +169,7 @@ def _by_key(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("part").applyInArrow(run, "key bigint, line bigint, block int, blocks int")
 
 
-def _pieces(lines: DataFrame, edits: int, parts: int) -> DataFrame:
+def _pieces(lines: DataFrame, parts: int) -> DataFrame:
     """Keys of every line, packed by part of the hash range."""
     plans: dict[int, list] = {}
 
@@ -163,7 +189,7 @@ def _pieces(lines: DataFrame, edits: int, parts: int) -> DataFrame:
             for line, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 n = len(text)
                 if n not in plans:
-                    plans[n] = sorted(probes(n, edits))
+                    plans[n] = sorted(lookups(n))
                 own = [digest(text[at : at + size], k) for k, at, size in plans[n]]
                 keys += own
                 owners += [line] * len(own)
@@ -191,16 +217,17 @@ class Seen:
         self.lines.append(line)
         self.texts.append(text)
 
-    def near(self, key: int, text: str, letters: np.ndarray, edits: int) -> Iterator[int]:
-        """Places of the lines within ``edits`` edits that ``key`` stands for; an edit changes the letter counts by two at most."""
+    def near(self, key: int, text: str, letters: np.ndarray) -> Iterator[int]:
+        """Places of the lines within the allowed edits that ``key`` stands for; an edit changes the letter counts by two at most."""
         apart = np.abs(self.counts[: len(self.texts)] - letters).sum(axis=1)
-        for i in np.nonzero(apart <= 2 * edits)[0].tolist():
+        for i in np.nonzero(apart <= 2 * allowed_edits(len(text)))[0].tolist():
+            edits = allowed_edits(min(len(self.texts[i]), len(text)))
             if meeting_key(self.texts[i], text, edits) == key and edit_distance(self.texts[i], text, edits) <= edits:
                 yield i
 
 
-def _compared(meeting: DataFrame, edits: int) -> DataFrame:
-    """(earlier, later) for every two lines within ``edits`` edits, from rows (key, low, high, block, line, text).
+def _compared(meeting: DataFrame) -> DataFrame:
+    """(earlier, later) for every two lines within the allowed edits, from rows (key, low, high, block, line, text).
 
     Rows arrive sorted by key, pair of blocks and place, so what one pair of blocks
     holds is a run.  A line is compared with the earlier ones of the other
@@ -226,7 +253,7 @@ def _compared(meeting: DataFrame, edits: int) -> DataFrame:
                         side.lines.clear()
                 own = letters(text)
                 other = seen[block == low and low != high]
-                found = [other.lines[i] for i in other.near(key, text, own, edits)]
+                found = [other.lines[i] for i in other.near(key, text, own)]
                 earlier += found
                 later += [line] * len(found)
                 seen[block != low].add(line, text, own)
@@ -238,7 +265,7 @@ def _compared(meeting: DataFrame, edits: int) -> DataFrame:
     return meeting.select("key", "low", "high", "block", "line", "text").mapInArrow(run, "earlier bigint, later bigint")
 
 
-def _linked(docs: DataFrame, edits: int, min_chars: int) -> tuple[DataFrame, DataFrame]:
+def _linked(docs: DataFrame, min_chars: int) -> tuple[DataFrame, DataFrame]:
     """Every line as (doc_id, line_no, line, exact), and the links (earlier, later) between different lines.
 
     ``line`` is a hash of the text, so equal lines are one before anything is compared.
@@ -249,27 +276,27 @@ def _linked(docs: DataFrame, edits: int, min_chars: int) -> tuple[DataFrame, Dat
     lines = lines.withColumn("line", F.xxhash64("text"))
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("text").alias("text"), F.count("*").alias("copies"))
     first = staged(first, "lines")
-    keys = staged(_by_key(_pieces(first.select("line", "text"), edits, shuffle_partitions(spark))), "line-keys")
+    keys = staged(_by_key(_pieces(first.select("line", "text"), shuffle_partitions(spark))), "line-keys")
     # A segment in very many different lines: each pair of its blocks is a piece of work of its own.
     meeting = keys.join(first, "line").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meeting = meeting.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     pair = ["key", "low", "high"]
     meeting = meeting.repartition(shuffle_partitions(spark), *pair).sortWithinPartitions(*pair, "place")
-    links = staged(_compared(meeting, edits), "line-links")
+    links = staged(_compared(meeting), "line-links")
     exact = F.struct("doc_id", "line_no") != F.col("place")
     rows = lines.select("doc_id", "line_no", "line").join(first.select("line", "place", "copies"), "line")
     return rows.select("doc_id", "line_no", "line", "copies", exact.alias("exact")), links
 
 
-def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def line_classes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, line_no, exact, line_id, links, class_id, class_links) of each line that has an equal or a near one.
 
-    Different lines within ``edits`` edits are linked, and what links reach is a class.
+    Different lines within the allowed edits are linked, and what links reach is a class.
     ``line_id`` is the same for equal lines, ``links`` counts the different lines near
     this one, and ``class_links`` the links of the whole class.  ``exact`` marks lines
     that equal an earlier one.
     """
-    rows, links = _linked(docs, edits, min_chars)
+    rows, links = _linked(docs, min_chars)
     counts = links.select(F.explode(F.array("earlier", "later")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     known = staged(counts.join(components(links), "node"), "line-classes")
     sums = known.groupBy("component").agg((F.sum("links") / 2).cast("bigint").alias("class_links"))
@@ -282,26 +309,26 @@ def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_C
     )
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, line_no, exact) of each line that repeats an earlier one within ``edits`` edits.
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_id, line_no, exact) of each line that repeats an earlier one within the allowed edits.
 
     Lines are what line feeds part, without the white space around them, and count
     from ``min_chars`` characters.  Earlier means a smaller (doc_id, line_no).  Null and
     empty texts have no such lines; rows with a null id are not looked at.
     """
-    rows, links = _linked(docs, edits, min_chars)
+    rows, links = _linked(docs, min_chars)
     near = links.select(F.col("later").alias("line"), F.lit(True).alias("near")).distinct()
     return rows.join(near, "line", "left").where(F.col("exact") | F.col("near")).select("doc_id", "line_no", "exact")
 
 
-def without_repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` less the lines that repeat earlier ones, columns unchanged.
 
     A document left without a word by this goes; others keep their order of lines.
     ``n_chars``, where there is such a column, is brought up to date; a column named
     ``_gone`` is dropped.
     """
-    gone = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
+    gone = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
     rows = docs.drop("_gone").join(gone, "doc_id", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     rows = rows.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))

@@ -66,6 +66,12 @@ def test_every_link_between_different_lines_is_counted(spark):
     assert len({found[i].class_id for i in (0, 1, 2, 4)}) == 1 and found[3].class_id == found[5].class_id != found[0].class_id
 
 
+def test_a_replaced_word_does_not_hide_a_long_line(spark):
+    line = "The invented committee met on a quiet Tuesday in the old hall to name the winners of the blue indoor court and their coaches."
+    found = repeated_lines(frame(spark, [(1, line), (2, line.replace("quiet", "gloomy")), (3, line.replace("winners", "umpires"))])).collect()
+    assert sorted(r.doc_id for r in found) == [2, 3]
+
+
 def test_edit_distance_and_segments_on_random_pairs():
     pick = random.Random(5)
 
