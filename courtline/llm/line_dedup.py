@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from courtline.llm.common import documents, shuffle_partitions, staged, text_of
 from courtline.llm.components import components
 
-#: Shorter lines are headings, list marks and the like, which repeat for good reason.
-MIN_CHARS = 30
+#: Shorter lines may be headings, list marks and the like, which repeat for good reason.
+#: They leave a text only as exact repeats of so many words, as short notices are.
+SHORT_CHARS = 30
+NOTICE_WORDS = 3
 #: Most lines of one segment that are held in memory together, on each side of a comparison.
 BLOCK = 1000
 
@@ -28,10 +30,12 @@ BLOCK = 1000
 def allowed_edits(length: int) -> int:
     """Edits between a line of ``length`` characters and a longer one that count as the same line.
 
-    Two up to 59 characters, and two more each time the length doubles from 60 on, so
-    that a replaced word does not hide a copy of a long line.
+    None below 10 characters, one below 30, two up to 59, and two more each time the
+    length doubles from 60 on, so that a replaced word does not hide a copy of a long line.
     """
-    return 2 * max(1, (length // 30).bit_length())
+    if length < 30:
+        return int(length >= 10)
+    return 2 * (length // 30).bit_length()
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -265,16 +269,17 @@ def _compared(meeting: DataFrame) -> DataFrame:
     return meeting.select("key", "low", "high", "block", "line", "text").mapInArrow(run, "earlier bigint, later bigint")
 
 
-def _linked(docs: DataFrame, min_chars: int) -> tuple[DataFrame, DataFrame]:
-    """Every line as (doc_id, line_no, line, exact), and the links (earlier, later) between different lines.
+def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every line as (doc_id, line_no, line, copies, exact, chars, words), and the links (earlier, later) between different lines.
 
     ``line`` is a hash of the text, so equal lines are one before anything is compared.
     """
     spark = docs.sparkSession
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(text_of(), "\n")).alias("line_no", "text"))
-    lines = lines.withColumn("text", F.regexp_replace("text", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")).where(F.length("text") >= min_chars)
+    lines = lines.withColumn("text", F.regexp_replace("text", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")).where("text != ''")
     lines = lines.withColumn("line", F.xxhash64("text"))
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("text").alias("text"), F.count("*").alias("copies"))
+    first = first.withColumns({"chars": F.length("text"), "words": F.regexp_count("text", F.lit(r"\p{L}+"))})
     first = staged(first, "lines")
     keys = staged(_by_key(_pieces(first.select("line", "text"), shuffle_partitions(spark))), "line-keys")
     # A segment in very many different lines: each pair of its blocks is a piece of work of its own.
@@ -284,11 +289,11 @@ def _linked(docs: DataFrame, min_chars: int) -> tuple[DataFrame, DataFrame]:
     meeting = meeting.repartition(shuffle_partitions(spark), *pair).sortWithinPartitions(*pair, "place")
     links = staged(_compared(meeting), "line-links")
     exact = F.struct("doc_id", "line_no") != F.col("place")
-    rows = lines.select("doc_id", "line_no", "line").join(first.select("line", "place", "copies"), "line")
-    return rows.select("doc_id", "line_no", "line", "copies", exact.alias("exact")), links
+    rows = lines.select("doc_id", "line_no", "line").join(first.select("line", "place", "copies", "chars", "words"), "line")
+    return rows.select("doc_id", "line_no", "line", "copies", exact.alias("exact"), "chars", "words"), links
 
 
-def line_classes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def line_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, exact, line_id, links, class_id, class_links) of each line that has an equal or a near one.
 
     Different lines within the allowed edits are linked, and what links reach is a class.
@@ -296,7 +301,7 @@ def line_classes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     this one, and ``class_links`` the links of the whole class.  ``exact`` marks lines
     that equal an earlier one.
     """
-    rows, links = _linked(docs, min_chars)
+    rows, links = _linked(docs)
     counts = links.select(F.explode(F.array("earlier", "later")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     known = staged(counts.join(components(links), "node"), "line-classes")
     sums = known.groupBy("component").agg((F.sum("links") / 2).cast("bigint").alias("class_links"))
@@ -309,26 +314,29 @@ def line_classes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, line_no, exact) of each line that repeats an earlier one within the allowed edits.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, exact, chars, words) of each line that repeats an earlier one within the allowed edits.
 
-    Lines are what line feeds part, without the white space around them, and count
-    from ``min_chars`` characters.  Earlier means a smaller (doc_id, line_no).  Null and
+    Lines are what line feeds part, without the white space around them; blank ones
+    do not count.  Earlier means a smaller (doc_id, line_no).  Null and
     empty texts have no such lines; rows with a null id are not looked at.
     """
-    rows, links = _linked(docs, min_chars)
+    rows, links = _linked(docs)
     near = links.select(F.col("later").alias("line"), F.lit(True).alias("near")).distinct()
-    return rows.join(near, "line", "left").where(F.col("exact") | F.col("near")).select("doc_id", "line_no", "exact")
+    return rows.join(near, "line", "left").where(F.col("exact") | F.col("near")).select("doc_id", "line_no", "exact", "chars", "words")
 
 
-def without_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` less the lines that repeat earlier ones, columns unchanged.
 
+    Lines under ``SHORT_CHARS`` characters go only if they equal an earlier one and have
+    ``NOTICE_WORDS`` words at least, so headings and list marks stay and short notices go.
     A document left without a word by this goes; others keep their order of lines.
     ``n_chars``, where there is such a column, is brought up to date; a column named
     ``_gone`` is dropped.
     """
-    gone = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
+    again = repeated_lines(docs).where((F.col("chars") >= SHORT_CHARS) | (F.col("exact") & (F.col("words") >= NOTICE_WORDS)))
+    gone = again.groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
     rows = docs.drop("_gone").join(gone, "doc_id", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     rows = rows.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))

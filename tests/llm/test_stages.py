@@ -60,12 +60,19 @@ def test_near_lines_are_found_among_thousands_that_share_a_passage(spark):
 def test_every_link_between_different_lines_is_counted(spark):
     # Made-up lines: the second and third are near the first but not each other, the fifth copies the first.
     line = "The invented committee met on a quiet Tuesday in the old hall."
-    texts = [line, line.replace("quiet", "qu__t"), line.replace("hall", "h__l"), prose(7), line, prose(7)]
+    texts = [line, line.replace("quiet", "q___t"), line.replace("hall", "h___"), prose(7), line, prose(7)]
     found = {r.doc_id: r for r in line_classes(frame(spark, list(enumerate(texts)))).collect()}
     assert {i: (r.links, r.class_links, r.exact) for i, r in found.items()} == {0: (2, 2, False), 1: (1, 2, False), 2: (1, 2, False), 3: (0, 0, False), 4: (2, 2, True), 5: (0, 0, True)}
     assert len({found[i].class_id for i in (0, 1, 2, 4)}) == 1 and found[3].class_id == found[5].class_id != found[0].class_id
 
 
+def test_short_notices_go_and_headings_stay(spark, folder):
+    rows = [(i, f"Summary\n{prose(i)}\nAll rights reserved.") for i in (1, 2)]
+    assert sorted((r.doc_id, r.line_no) for r in repeated_lines(frame(spark, rows)).collect()) == [(2, 0), (2, 2)]
+    out = {r.doc_id: r.text for r in drop_repeated_lines(spark, frame(spark, rows), folder).collect()}
+    assert out == {1: rows[0][1], 2: f"Summary\n{prose(2)}"}
+
+
 def test_a_replaced_word_does_not_hide_a_long_line(spark):
     line = "The invented committee met on a quiet Tuesday in the old hall to name the winners of the blue indoor court and their coaches."
     found = repeated_lines(frame(spark, [(1, line), (2, line.replace("quiet", "gloomy")), (3, line.replace("winners", "umpires"))])).collect()
