@@ -74,7 +74,8 @@ def conf_bytes(spark: SparkSession, key: str, default: str) -> int:
     return int(match.group(1)) * _BYTE_UNITS[match.group(2)]
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made under :func:`new_work_dir`."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
@@ -94,7 +95,7 @@ def staged_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
         df.write.parquet(path)
         yield spark.read.parquet(path)
     finally:
-        _delete(spark, path)
+        remove_folder(spark, path)
 
 
 AQE_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtline.plans import dimension_reports, file_reports, jobs, player_reports, raw_reports, store_reports
+from courtline.plans import dimension_reports, file_reports, jobs, player_reports, raw_reports, repairs, store_reports
 
 from tests.helpers import assert_same_rows, data_dir
 
@@ -41,6 +41,9 @@ CASES = {
                                 dimension_reports.QUARANTINE_INVALID_ROWS_SQL),
     "player_match_history": (player_reports.player_match_history, player_reports.PLAYER_MATCH_HISTORY_SQL),
     "head_to_head": (player_reports.head_to_head, player_reports.HEAD_TO_HEAD_SQL),
+    "prematch_records": (player_reports.prematch_records, player_reports.PREMATCH_RECORDS_SQL),
+    "refresh_players": (repairs.refresh_players, repairs.REFRESH_PLAYERS_SQL),
+    "merge_player_variants": (repairs.merge_player_variants, repairs.MERGE_PLAYER_VARIANTS_SQL),
     "read_players": (store_reports.read_players, store_reports.READ_PLAYERS_SQL),
     "read_tournaments": (store_reports.read_tournaments, store_reports.READ_TOURNAMENTS_SQL),
     "constraint_violations": (store_reports.constraint_violations, store_reports.CONSTRAINT_VIOLATIONS_SQL),
