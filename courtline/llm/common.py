@@ -12,6 +12,9 @@ from courtline.sources.tables import read_table
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 
+#: Spark setting that removes a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -26,11 +29,20 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it back.
 
     Like a reliable checkpoint, this cuts the lineage and survives lost
-    executors, but later readers get a columnar, compressed table.
+    executors, but later readers get a columnar, compressed table.  What was
+    shuffled for it is removed from the executors' disks when it is written.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_work_dir(spark, label), spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,14 +9,14 @@ earlier line of similar length could lie; only lines that meet are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.common import documents, shuffle_partitions, staged, text_of
+from courtline.llm.common import documents, mix, shuffle_partitions, staged, text_of
 from courtline.llm.components import components
 
 #: Shorter lines may be headings, list marks and the like, which repeat for good reason.
@@ -25,6 +25,10 @@ SHORT_CHARS = 30
 NOTICE_WORDS = 3
 #: Most lines of one segment that are held in memory together, on each side of a comparison.
 BLOCK = 1000
+#: Keys in one part of the hash range, which a task holds as plain numbers.
+PART_KEYS = 2_000_000
+BASE, LOW = 0x9E3779B97F4A7C15, (1 << 64) - 1
+POWERS = [1]
 
 
 def allowed_edits(length: int) -> int:
@@ -79,7 +83,7 @@ def lookups(length: int) -> set[tuple[int, int, int]]:
     return set().union(*[probes(length, edits) for edits in {allowed_edits(length - less) for less in range(min(most, length) + 1)}])
 
 
-def meeting_key(a: str, b: str, edits: int) -> int | None:
+def meeting_key(a: str, b: str, edits: int, parts: int) -> int | None:
     """Key of the first segment of the shorter line that lies within reach in the longer one.
 
     Lines may share many keys; this one alone stands for the pair, so it is compared once.
@@ -91,14 +95,40 @@ def meeting_key(a: str, b: str, edits: int) -> int | None:
             low, high = reach(k, start, size, less, len(b), edits)
             part = a[start : start + size]
             if b.find(part, low, high + size) >= 0:
-                return key_of(part, k)
+                return key_of(part, k, parts)
     return None
 
 
-def key_of(part: str, k: int) -> int:
-    """The key of a k-th segment, as a signed 64-bit number."""
-    key = xxhash.xxh3_64_intdigest(part, k)
-    return key - (1 << 64) if key >> 63 else key
+def segment_hashes(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """64-bit hashes of many segments of one text, given as code points, each with its place in its line.
+
+    A running polynomial sum over the text gives the hash of any segment in a few operations.
+    """
+    powers = np.full(len(letters) + 1, BASE, dtype=np.uint64)
+    powers[0] = 1
+    sums = np.zeros(len(letters) + 1, dtype=np.uint64)
+    np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[:-1], out=sums[1:])
+    powers[1:] = pow(BASE, -1, 1 << 64)
+    return mix((sums[starts + sizes] - sums[starts]) * np.cumprod(powers)[starts] + places.astype(np.uint64))
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+
+
+def key_of(part: str, k: int, parts: int) -> int:
+    """The key of a k-th segment: its part of the hash range, then 31 bits.
+
+    The same hash as :func:`segment_hashes`, in plain numbers, which are faster for a single one.
+    """
+    while len(POWERS) < len(part):
+        POWERS.append(POWERS[-1] * BASE & LOW)
+    letters = memoryview(part.encode("utf-32-le", "surrogatepass")).cast("I")
+    full = sum(map(mul, letters, POWERS)) + sum(POWERS[: len(part)]) + k & LOW
+    full = (full ^ full >> 30) * 0xBF58476D1CE4E5B9 & LOW
+    full = (full ^ full >> 27) * 0x94D049BB133111EB & LOW
+    full ^= full >> 31
+    return full % parts << 31 | full >> 33
 
 
 def shared_start(a: str, b: str) -> int:
@@ -146,64 +176,78 @@ def edit_distance(a: str, b: str, most: int) -> int:
 
 
 def _by_key(pieces: DataFrame) -> DataFrame:
-    """(key, line, block, blocks) where a key belongs to two different lines at least.
+    """(key, line, own, block, blocks) where a line's own segment lies within reach in another line.
 
-    ``pieces`` rows carry arrays of keys and lines packed as 64-bit numbers, all of
-    one part of the hash range, so a part is sorted once as plain numbers.  The lines
+    ``own`` tells whether the key is one of the line's own segments.  Keys that are no line's own
+    go: two lines can share a great many of them, and meet in an own one anyway.  The lines
     of a key are dealt into ``blocks`` blocks of at most ``BLOCK`` lines.
     """
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        join = lambda name: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=np.int64)
-        keys, lines = join("keys"), join("lines")
-        order = np.lexsort((lines, keys))
+        joined = lambda kind, pieces: np.frombuffer(b"".join(pieces), dtype=kind)
+        keys = joined(np.uint32, table.column("keys").to_pylist())
+        lines = np.concatenate([joined(np.int64, [held])[joined(np.uint16, [owners])] for held, owners in zip(*(table.column(c).to_pylist() for c in ("lines", "owners")))])
+        order = np.lexsort((~keys & 1, lines, keys >> 1))  # of equal keys of a line, the own one comes first
         keys, lines = keys[order], lines[order]
+        short = keys >> 1
         fresh = np.ones(len(keys), dtype=bool)
-        fresh[1:] = (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])
-        keys, lines = keys[fresh], lines[fresh]
-        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        fresh[1:] = (short[1:] != short[:-1]) | (lines[1:] != lines[:-1])
+        keys, short, lines = keys[fresh], short[fresh], lines[fresh]
+        starts = np.flatnonzero(np.diff(short.astype(np.int64), prepend=-1))
         sizes = np.diff(starts, append=len(keys))
+        own = (keys & 1).astype(bool)
+        met = np.repeat((sizes > 1) & np.logical_or.reduceat(own, starts), sizes)
         rank, size = np.arange(len(keys)) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
-        twice = size > 1
         return pa.table({
-            "key": keys[twice], "line": lines[twice],
-            "block": (rank // BLOCK)[twice].astype(np.int32), "blocks": (-(-size // BLOCK))[twice].astype(np.int32),
+            "key": (short[met].astype(np.int64) | key[0].as_py() << 31), "line": lines[met], "own": own[met],
+            "block": (rank // BLOCK)[met].astype(np.int32), "blocks": (-(-size // BLOCK))[met].astype(np.int32),
         })
 
-    return pieces.groupBy("part").applyInArrow(run, "key bigint, line bigint, block int, blocks int")
+    return pieces.groupBy("part").applyInArrow(run, "key bigint, line bigint, own boolean, block int, blocks int")
 
 
 def _pieces(lines: DataFrame, parts: int) -> DataFrame:
-    """Keys of every line, packed by part of the hash range."""
-    plans: dict[int, list] = {}
-
-    def pack(keys: list[int], lines: list[int]) -> pa.RecordBatch:
-        key, line = np.array(keys, dtype=np.uint64), np.array(lines, dtype=np.int64)
-        part = (key % np.uint64(parts)).astype(np.int32)
+    """Keys of every line, packed by part of the hash range: 32 bits a key, the last one for own segments."""
+    plans: dict[int, np.ndarray] = {}
+
+    def plan(n: int) -> np.ndarray:
+        if n not in plans:
+            own = {(k, at, size) for k, (at, size) in enumerate(segments(n, allowed_edits(n)))}
+            plans[n] = np.array([(*probe, probe in own) for probe in sorted(lookups(n))], dtype=np.int64).reshape(-1, 4)
+        return plans[n]
+
+    def pack(lines: list[int], texts: list[str]) -> pa.RecordBatch:
+        plans_here = [plan(len(t)) for t in texts]
+        k, at, size, own = np.concatenate(plans_here).T
+        counts = [len(p) for p in plans_here]
+        lengths = np.array([len(t) for t in texts])
+        full = segment_hashes(code_points("".join(texts)), at + np.repeat(np.cumsum(lengths) - lengths, counts), size, k)
+        owner = np.repeat(np.arange(len(texts), dtype=np.uint16), counts)
+        part = full % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         found, starts = np.unique(part[order], return_index=True)
-        cut = lambda x: [p.tobytes() for p in np.split(x[order], starts[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(cut(key.view(np.int64)), pa.binary()), pa.array(cut(line), pa.binary())], ["part", "keys", "lines"])
+        keys = (full >> np.uint64(33) << np.uint64(1) | own.astype(np.uint64)).astype(np.uint32)
+        rows = []
+        for number, here in zip(found, np.split(order, starts[1:])):
+            held, local = np.unique(owner[here], return_inverse=True)
+            rows.append((int(number), keys[here].tobytes(), local.astype(np.uint16).tobytes(), np.array(lines)[held].tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], ["part", "keys", "owners", "lines"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_intdigest
-        keys: list[int] = []
-        owners: list[int] = []
+        held, texts, letters = [], [], 0
         for batch in batches:
             for line, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                n = len(text)
-                if n not in plans:
-                    plans[n] = sorted(lookups(n))
-                own = [digest(text[at : at + size], k) for k, at, size in plans[n]]
-                keys += own
-                owners += [line] * len(own)
-            if len(keys) > 1_000_000:
-                yield pack(keys, owners)
-                keys, owners = [], []
-        if keys:
-            yield pack(keys, owners)
+                if allowed_edits(len(text)):  # the others equal no different line
+                    held.append(line)
+                    texts.append(text)
+                    letters += len(text)
+                if letters > 4_000_000 or len(texts) == 1 << 16:
+                    yield pack(held, texts)
+                    held, texts, letters = [], [], 0
+        if texts:
+            yield pack(held, texts)
 
-    return lines.mapInArrow(run, "part int, keys binary, lines binary")
+    return lines.mapInArrow(run, "part bigint, keys binary, owners binary, lines binary")
 
 
 class Seen:
@@ -213,25 +257,29 @@ class Seen:
         self.lines: list[int] = []
         self.texts: list[str] = []
         self.counts = np.zeros((16, 64), dtype=np.int32)
+        self.own = np.zeros(16, dtype=bool)
 
-    def add(self, line: int, text: str, letters: np.ndarray) -> None:
+    def add(self, line: int, text: str, letters: np.ndarray, own: bool) -> None:
         if len(self.texts) == len(self.counts):
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
-        self.counts[len(self.texts)] = letters
+            self.own = np.concatenate([self.own, np.zeros_like(self.own)])
+        self.counts[len(self.texts)], self.own[len(self.texts)] = letters, own
         self.lines.append(line)
         self.texts.append(text)
 
-    def near(self, key: int, text: str, letters: np.ndarray) -> Iterator[int]:
+    def near(self, key: int, text: str, letters: np.ndarray, own: bool, parts: int) -> Iterator[int]:
         """Places of the lines within the allowed edits that ``key`` stands for; an edit changes the letter counts by two at most."""
-        apart = np.abs(self.counts[: len(self.texts)] - letters).sum(axis=1)
-        for i in np.nonzero(apart <= 2 * allowed_edits(len(text)))[0].tolist():
+        some = slice(len(self.texts)) if own else np.flatnonzero(self.own[: len(self.texts)])
+        apart = np.abs(self.counts[some] - letters).sum(axis=1)
+        close = np.flatnonzero(apart <= 2 * allowed_edits(len(text)))
+        for i in (close if own else some[close]).tolist():
             edits = allowed_edits(min(len(self.texts[i]), len(text)))
-            if meeting_key(self.texts[i], text, edits) == key and edit_distance(self.texts[i], text, edits) <= edits:
+            if meeting_key(self.texts[i], text, edits, parts) == key and edit_distance(self.texts[i], text, edits) <= edits:
                 yield i
 
 
-def _compared(meeting: DataFrame) -> DataFrame:
-    """(earlier, later) for every two lines within the allowed edits, from rows (key, low, high, block, line, text).
+def _compared(meeting: DataFrame, parts: int) -> DataFrame:
+    """(earlier, later) for every two lines within the allowed edits, from rows (key, low, high, block, line, own, text).
 
     Rows arrive sorted by key, pair of blocks and place, so what one pair of blocks
     holds is a run.  A line is compared with the earlier ones of the other
@@ -239,7 +287,7 @@ def _compared(meeting: DataFrame) -> DataFrame:
     """
 
     def letters(text: str) -> np.ndarray:
-        return np.bincount(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) & 63, minlength=64)
+        return np.bincount(code_points(text) & 63, minlength=64)
 
     def packed(earlier: list[int], later: list[int]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(earlier, pa.int64()), pa.array(later, pa.int64())], ["earlier", "later"])
@@ -249,24 +297,24 @@ def _compared(meeting: DataFrame) -> DataFrame:
         earlier: list[int] = []
         later: list[int] = []
         for batch in batches:
-            for key, low, high, block, line, text in zip(*[column.to_pylist() for column in batch.columns]):
+            for key, low, high, block, line, is_own, text in zip(*[column.to_pylist() for column in batch.columns]):
                 if (key, low, high) != pair:
                     pair = (key, low, high)
                     for side in seen:
                         side.texts.clear()
                         side.lines.clear()
-                own = letters(text)
+                counts = letters(text)
                 other = seen[block == low and low != high]
-                found = [other.lines[i] for i in other.near(key, text, own)]
+                found = [other.lines[i] for i in other.near(key, text, counts, is_own, parts)]
                 earlier += found
                 later += [line] * len(found)
-                seen[block != low].add(line, text, own)
+                seen[block != low].add(line, text, counts, is_own)
                 if len(later) > 100_000:
                     yield packed(earlier, later)
                     earlier, later = [], []
         yield packed(earlier, later)
 
-    return meeting.select("key", "low", "high", "block", "line", "text").mapInArrow(run, "earlier bigint, later bigint")
+    return meeting.select("key", "low", "high", "block", "line", "own", "text").mapInArrow(run, "earlier bigint, later bigint")
 
 
 def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -281,13 +329,16 @@ def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("text").alias("text"), F.count("*").alias("copies"))
     first = first.withColumns({"chars": F.length("text"), "words": F.regexp_count("text", F.lit(r"\p{L}+"))})
     first = staged(first, "lines")
-    keys = staged(_by_key(_pieces(first.select("line", "text"), shuffle_partitions(spark))), "line-keys")
+    # A line with e allowed edits has about e * (e + 1) + 1 keys.
+    edits = F.when(F.col("chars") < 30, 1).otherwise(2 * (F.floor(F.log2(F.floor(F.col("chars") / 30))) + 1))
+    parts = 1 + int(first.agg(F.sum(edits * (edits + 1) + 1)).first()[0] or 0) // PART_KEYS
+    keys = staged(_by_key(_pieces(first.select("line", "text"), parts)), "line-keys")
     # A segment in very many different lines: each pair of its blocks is a piece of work of its own.
     meeting = keys.join(first, "line").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meeting = meeting.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     pair = ["key", "low", "high"]
     meeting = meeting.repartition(shuffle_partitions(spark), *pair).sortWithinPartitions(*pair, "place")
-    links = staged(_compared(meeting), "line-links")
+    links = staged(_compared(meeting, parts), "line-links")
     exact = F.struct("doc_id", "line_no") != F.col("place")
     rows = lines.select("doc_id", "line_no", "line").join(first.select("line", "place", "copies", "chars", "words"), "line")
     return rows.select("doc_id", "line_no", "line", "copies", exact.alias("exact"), "chars", "words"), links

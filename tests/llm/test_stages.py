@@ -3,10 +3,12 @@
 import random
 from hashlib import md5
 
+import numpy as np
 import pytest
 
+from courtline.llm import line_dedup
 from courtline.llm.decontamination import keep_uncontaminated
-from courtline.llm.line_dedup import drop_repeated_lines, edit_distance, line_classes, probes, repeated_lines
+from courtline.llm.line_dedup import allowed_edits, drop_repeated_lines, edit_distance, line_classes, probes, repeated_lines
 from courtline.llm.mixing import mix_documents, mixed
 from courtline.llm.quality_rules import keep_good_documents
 from courtline.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
@@ -135,3 +137,28 @@ def test_mix_keeps_to_weights_and_hands_shortages_on(spark, folder):
     assert len(short) == 200 and {r.source for r in short} == {"src1"}
     assert mix_documents(spark, frame(spark, ODD), folder).columns[-2:] == ["epoch", "domain"]
     assert mix_documents(spark, frame(spark, []), folder).collect() == []
+
+
+def test_links_equal_a_look_at_all_pairs(spark, monkeypatch):
+    # Made-up lines of many lengths, most of them changed copies of others by a few characters.
+    pick = random.Random(11)
+    texts = [prose(i, pick.choice([1, 2, 4, 9, 20, 45, 90])) for i in range(60)]
+    for _ in range(240):
+        letters = list(pick.choice(texts))
+        for _ in range(pick.randrange(1, 11)):
+            at = pick.randrange(len(letters))
+            letters[at : at + pick.randrange(2)] = pick.choice(["", "x", "é", "😀"])
+        texts.append("".join(letters).strip() or "x")
+    texts = sorted(set(texts))
+    monkeypatch.setattr(line_dedup, "PART_KEYS", 3000)
+    got = {r.doc_id: (r.links, r.class_id) for r in line_classes(frame(spark, list(enumerate(texts)))).collect()}
+    near = {i: [j for j, b in enumerate(texts) if i != j and edit_distance(a, b, most := allowed_edits(min(len(a), len(b)))) <= most] for i, a in enumerate(texts)}
+    assert {i: n for i, (n, _) in got.items()} == {i: len(n) for i, n in near.items() if n} and len(got) > 150
+    assert all(got[i][1] == got[j][1] for i, others in near.items() for j in others)
+
+
+def test_single_keys_equal_those_of_many(spark):
+    text = "An invented line with é, 😀 and more."
+    places = np.array([[0, 5, 0], [3, 9, 1], [20, 10, 2], [0, len(text), 3]]).T
+    many = line_dedup.segment_hashes(line_dedup.code_points(text), *places).tolist()
+    assert [line_dedup.key_of(text[at : at + size], k, 7) for at, size, k in places.T] == [h % 7 << 31 | h >> 33 for h in many]
