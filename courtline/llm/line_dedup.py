@@ -9,6 +9,7 @@ earlier line of similar length could lie; only lines that meet are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from operator import mul
 
 import numpy as np
@@ -117,7 +118,7 @@ def code_points(text: str) -> np.ndarray:
 
 
 def key_of(part: str, k: int, parts: int) -> int:
-    """The key of a k-th segment: its part of the hash range, then 31 bits.
+    """The key of a k-th segment: its part of the hash range, then 30 bits.
 
     The same hash as :func:`segment_hashes`, in plain numbers, which are faster for a single one.
     """
@@ -128,7 +129,7 @@ def key_of(part: str, k: int, parts: int) -> int:
     full = (full ^ full >> 30) * 0xBF58476D1CE4E5B9 & LOW
     full = (full ^ full >> 27) * 0x94D049BB133111EB & LOW
     full ^= full >> 31
-    return full % parts << 31 | full >> 33
+    return full % parts << 30 | full >> 34
 
 
 def shared_start(a: str, b: str) -> int:
@@ -184,12 +185,12 @@ def _by_key(pieces: DataFrame) -> DataFrame:
     """
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        joined = lambda kind, pieces: np.frombuffer(b"".join(pieces), dtype=kind)
-        keys = joined(np.uint32, table.column("keys").to_pylist())
-        lines = np.concatenate([joined(np.int64, [held])[joined(np.uint16, [owners])] for held, owners in zip(*(table.column(c).to_pylist() for c in ("lines", "owners")))])
-        order = np.lexsort((~keys & 1, lines, keys >> 1))  # of equal keys of a line, the own one comes first
+        joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
+        keys = joined("keys", np.uint32)
+        lines = joined("lines", np.int64)[np.cumsum(keys >> 1 & 1) - 1]
+        order = np.lexsort((~keys & 1, lines, keys >> 2))  # of equal keys of a line, the own one comes first
         keys, lines = keys[order], lines[order]
-        short = keys >> 1
+        short = keys >> 2
         fresh = np.ones(len(keys), dtype=bool)
         fresh[1:] = (short[1:] != short[:-1]) | (lines[1:] != lines[:-1])
         keys, short, lines = keys[fresh], short[fresh], lines[fresh]
@@ -199,7 +200,7 @@ def _by_key(pieces: DataFrame) -> DataFrame:
         met = np.repeat((sizes > 1) & np.logical_or.reduceat(own, starts), sizes)
         rank, size = np.arange(len(keys)) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
         return pa.table({
-            "key": (short[met].astype(np.int64) | key[0].as_py() << 31), "line": lines[met], "own": own[met],
+            "key": (short[met].astype(np.int64) | key[0].as_py() << 30), "line": lines[met], "own": own[met],
             "block": (rank // BLOCK)[met].astype(np.int32), "blocks": (-(-size // BLOCK))[met].astype(np.int32),
         })
 
@@ -207,7 +208,10 @@ def _by_key(pieces: DataFrame) -> DataFrame:
 
 
 def _pieces(lines: DataFrame, parts: int) -> DataFrame:
-    """Keys of every line, packed by part of the hash range: 32 bits a key, the last one for own segments."""
+    """Keys of every line, packed by part of the hash range.
+
+    A key takes 32 bits.  The last one marks own segments; the one before, the first key of a line.
+    """
     plans: dict[int, np.ndarray] = {}
 
     def plan(n: int) -> np.ndarray:
@@ -222,16 +226,17 @@ def _pieces(lines: DataFrame, parts: int) -> DataFrame:
         counts = [len(p) for p in plans_here]
         lengths = np.array([len(t) for t in texts])
         full = segment_hashes(code_points("".join(texts)), at + np.repeat(np.cumsum(lengths) - lengths, counts), size, k)
-        owner = np.repeat(np.arange(len(texts), dtype=np.uint16), counts)
+        owner = np.repeat(np.arange(len(texts)), counts)
         part = full % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         found, starts = np.unique(part[order], return_index=True)
-        keys = (full >> np.uint64(33) << np.uint64(1) | own.astype(np.uint64)).astype(np.uint32)
+        keys = (full >> np.uint64(34) << np.uint64(2) | own.astype(np.uint64)).astype(np.uint32)
         rows = []
         for number, here in zip(found, np.split(order, starts[1:])):
-            held, local = np.unique(owner[here], return_inverse=True)
-            rows.append((int(number), keys[here].tobytes(), local.astype(np.uint16).tobytes(), np.array(lines)[held].tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], ["part", "keys", "owners", "lines"])
+            owners = owner[here]  # ascending, as the order is stable
+            fresh = np.diff(owners, prepend=-1) > 0
+            rows.append((int(number), (keys[here] | fresh.astype(np.uint32) << 1).tobytes(), np.array(lines)[owners[fresh]].tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], ["part", "keys", "lines"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, texts, letters = [], [], 0
@@ -241,13 +246,13 @@ def _pieces(lines: DataFrame, parts: int) -> DataFrame:
                     held.append(line)
                     texts.append(text)
                     letters += len(text)
-                if letters > 4_000_000 or len(texts) == 1 << 16:
+                if letters > 4_000_000:
                     yield pack(held, texts)
                     held, texts, letters = [], [], 0
         if texts:
             yield pack(held, texts)
 
-    return lines.mapInArrow(run, "part bigint, keys binary, owners binary, lines binary")
+    return lines.mapInArrow(run, "part bigint, keys binary, lines binary")
 
 
 class Seen:
@@ -278,9 +283,12 @@ class Seen:
                 yield i
 
 
-def _compared(meeting: DataFrame, parts: int) -> DataFrame:
+def _compared(meeting: DataFrame, parts: int, every: bool) -> DataFrame:
     """(earlier, later) for every two lines within the allowed edits, from rows (key, low, high, block, line, own, text).
 
+    Unless ``every`` link is asked for, a line stops looking at the first earlier one near it, so
+    a large group of near copies gives one link a line.
+
     Rows arrive sorted by key, pair of blocks and place, so what one pair of blocks
     holds is a run.  A line is compared with the earlier ones of the other
     block, or with those of its own where a block is paired with itself.
@@ -305,7 +313,7 @@ def _compared(meeting: DataFrame, parts: int) -> DataFrame:
                         side.lines.clear()
                 counts = letters(text)
                 other = seen[block == low and low != high]
-                found = [other.lines[i] for i in other.near(key, text, counts, is_own, parts)]
+                found = [other.lines[i] for i in islice(other.near(key, text, counts, is_own, parts), None if every else 1)]
                 earlier += found
                 later += [line] * len(found)
                 seen[block != low].add(line, text, counts, is_own)
@@ -317,7 +325,7 @@ def _compared(meeting: DataFrame, parts: int) -> DataFrame:
     return meeting.select("key", "low", "high", "block", "line", "own", "text").mapInArrow(run, "earlier bigint, later bigint")
 
 
-def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _linked(docs: DataFrame, every: bool = True) -> tuple[DataFrame, DataFrame]:
     """Every line as (doc_id, line_no, line, copies, exact, chars, words), and the links (earlier, later) between different lines.
 
     ``line`` is a hash of the text, so equal lines are one before anything is compared.
@@ -338,7 +346,7 @@ def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     meeting = meeting.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     pair = ["key", "low", "high"]
     meeting = meeting.repartition(shuffle_partitions(spark), *pair).sortWithinPartitions(*pair, "place")
-    links = staged(_compared(meeting, parts), "line-links")
+    links = staged(_compared(meeting, parts, every), "line-links")
     exact = F.struct("doc_id", "line_no") != F.col("place")
     rows = lines.select("doc_id", "line_no", "line").join(first.select("line", "place", "copies", "chars", "words"), "line")
     return rows.select("doc_id", "line_no", "line", "copies", exact.alias("exact"), "chars", "words"), links
@@ -372,7 +380,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     do not count.  Earlier means a smaller (doc_id, line_no).  Null and
     empty texts have no such lines; rows with a null id are not looked at.
     """
-    rows, links = _linked(docs)
+    rows, links = _linked(docs, every=False)
     near = links.select(F.col("later").alias("line"), F.lit(True).alias("near")).distinct()
     return rows.join(near, "line", "left").where(F.col("exact") | F.col("near")).select("doc_id", "line_no", "exact", "chars", "words")
 

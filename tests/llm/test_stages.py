@@ -155,10 +155,12 @@ def test_links_equal_a_look_at_all_pairs(spark, monkeypatch):
     near = {i: [j for j, b in enumerate(texts) if i != j and edit_distance(a, b, most := allowed_edits(min(len(a), len(b)))) <= most] for i, a in enumerate(texts)}
     assert {i: n for i, (n, _) in got.items()} == {i: len(n) for i, n in near.items() if n} and len(got) > 150
     assert all(got[i][1] == got[j][1] for i, others in near.items() for j in others)
+    later = {r.doc_id for r in repeated_lines(frame(spark, list(enumerate(texts)))).collect()}
+    assert later == {i for i, others in near.items() if others and min(others) < i}
 
 
 def test_single_keys_equal_those_of_many(spark):
     text = "An invented line with é, 😀 and more."
     places = np.array([[0, 5, 0], [3, 9, 1], [20, 10, 2], [0, len(text), 3]]).T
     many = line_dedup.segment_hashes(line_dedup.code_points(text), *places).tolist()
-    assert [line_dedup.key_of(text[at : at + size], k, 7) for at, size, k in places.T] == [h % 7 << 31 | h >> 33 for h in many]
+    assert [line_dedup.key_of(text[at : at + size], k, 7) for at, size, k in places.T.tolist()] == [h % 7 << 30 | h >> 34 for h in many]
