@@ -50,6 +50,13 @@ def _fill(nodes: DataFrame, parents: list[str]) -> DataFrame:
     return rows.withColumn("budget", rest)
 
 
+def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
+    own = F.lit(1.0)
+    for name, weight in weights.get(level, {}).items():
+        own = F.when(F.col(level) == name, F.lit(float(weight))).otherwise(own)
+    return own
+
+
 def leaf_budgets(leaves: DataFrame, total: float, epochs: int, weights: Mapping[str, Mapping[str, float]]) -> DataFrame:
     """Budget of each leaf, from rows (domain, lang, source, tokens).
 
@@ -59,14 +66,13 @@ def leaf_budgets(leaves: DataFrame, total: float, epochs: int, weights: Mapping[
     whole subtree is full.
     """
     frame = leaves.withColumn("room", F.col("tokens") * float(epochs))
+    for level in LEVELS:  # what may get nothing is no room of the nodes above it either
+        frame = frame.where(_weight(level, weights) > 0)
     above = frame.sparkSession.range(1).select(F.lit(0).alias("root"), F.lit(float(total)).alias("above"))
     parents = ["root"]
     for level in LEVELS:
-        own = F.lit(1.0)
-        for name, weight in weights.get(level, {}).items():
-            own = F.when(F.col(level) == name, F.lit(float(weight))).otherwise(own)
         keys = [*parents[1:], level]
-        nodes = frame.withColumn("root", F.lit(0)).groupBy("root", *keys).agg(F.sum("room").alias("room")).withColumn("weight", own)
+        nodes = frame.withColumn("root", F.lit(0)).groupBy("root", *keys).agg(F.sum("room").alias("room")).withColumn("weight", _weight(level, weights))
         given = _fill(nodes.join(above, parents), parents)
         above, parents = given.select("root", *keys, F.col("budget").alias("above")), ["root", *keys]
     return above.select(*LEVELS, F.col("above").alias("budget"))

@@ -63,10 +63,15 @@ def with_features(rows: DataFrame, dictionary: list[str]) -> DataFrame:
     return rows.withColumns({k: v.cast("double") for k, v in numbers.items()} | {"hints": hints})
 
 
-def train(labelled: DataFrame, dictionary: list[str], trees: int = 30, depth: int = 6, max_rows: int = 50_000, seed: int = 7) -> PipelineModel:
-    """A forest from findings with ``is_secret`` (0 or 1), at most ``max_rows`` of them by a hash of the value."""
+def train(labelled: DataFrame, dictionary: list[str], trees: int = 30, depth: int = 6, max_rows: int = 50_000, seed: int = 7) -> PipelineModel | None:
+    """A forest from findings with ``is_secret`` (0 or 1), at most ``max_rows`` of them by a hash of the value.
+
+    None where no finding is labelled.
+    """
     rows = with_features(labelled.where(F.col("is_secret").isNotNull()), dictionary).withColumn("label", F.col("is_secret").cast("double"))
     rows = rows.orderBy(F.xxhash64("value", "before", "after"), "value").limit(max_rows)
+    if rows.isEmpty():
+        return None
     steps = [
         HashingTF(inputCol="hints", outputCol="hashed", numFeatures=256, binary=True), VectorAssembler(inputCols=[*NUMBERS, "hashed"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed),
@@ -74,8 +79,13 @@ def train(labelled: DataFrame, dictionary: list[str], trees: int = 30, depth: in
     return Pipeline(stages=steps).fit(rows)
 
 
-def judged_findings(found: DataFrame, model: PipelineModel, dictionary: list[str]) -> DataFrame:
-    """``found`` with ``secret_score`` from 0 to 1 and ``is_secret``; look-alikes stay in, marked false."""
+def judged_findings(found: DataFrame, model: PipelineModel | None, dictionary: list[str]) -> DataFrame:
+    """``found`` with ``secret_score`` from 0 to 1 and ``is_secret``; look-alikes stay in, marked false.
+
+    Without a model nothing speaks against a finding: all score 0.5 and count as secrets.
+    """
+    if model is None:
+        return found.select("*", F.lit(0.5).alias("secret_score"), F.lit(True).alias("is_secret"))
     share = lambda: F.get(vector_to_array("probability"), F.lit(1))
     rows = model.transform(with_features(found, dictionary)).withColumn("secret_score", F.coalesce(share(), F.lit(0.0)))
     return rows.select(*found.columns, "secret_score", (F.col("secret_score") >= 0.5).alias("is_secret"))

@@ -43,3 +43,11 @@ def test_the_filter_tells_secrets_from_checksums(spark):
     labelled = found.where("doc_id < 40").selectExpr("*", "CAST(doc_id % 2 AS INT) AS is_secret")
     judged = judged_findings(found.where("doc_id BETWEEN 40 AND 79"), train(labelled, ["court"]), ["court"]).collect()
     assert len(judged) == 40 and all(r.is_secret == bool(r.doc_id % 2) for r in judged)
+
+
+def test_without_findings_or_labels_nothing_is_filtered(spark):
+    none = findings(frame(spark, []))
+    assert train(none.selectExpr("*", "1 AS is_secret"), []) is None
+    assert judged_findings(none, None, []).collect() == []
+    found = findings(frame(spark, [(1, "token Zx00112233QwErTyUiKp")]))  # invented, not a credential
+    assert [(r.secret_score, r.is_secret) for r in judged_findings(found, None, []).collect()] == [(0.5, True)]

@@ -9,7 +9,7 @@ import pytest
 from courtline.llm import line_dedup
 from courtline.llm.decontamination import keep_uncontaminated
 from courtline.llm.line_dedup import allowed_edits, drop_repeated_lines, edit_distance, line_classes, probes, repeated_lines
-from courtline.llm.mixing import mix_documents, mixed
+from courtline.llm.mixing import leaf_budgets, mix_documents, mixed
 from courtline.llm.quality_rules import keep_good_documents
 from courtline.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 
@@ -164,3 +164,14 @@ def test_single_keys_equal_those_of_many(spark):
     places = np.array([[0, 5, 0], [3, 9, 1], [20, 10, 2], [0, len(text), 3]]).T
     many = line_dedup.segment_hashes(line_dedup.code_points(text), *places).tolist()
     assert [line_dedup.key_of(text[at : at + size], k, 7) for at, size, k in places.T.tolist()] == [h % 7 << 30 | h >> 34 for h in many]
+
+
+@pytest.mark.parametrize("weights", [{"lang": {"de": 0.0}}, {"source": {"a": 0.0}}, {"domain": {"core": 0.0}, "lang": {"de": 3.0}}])
+def test_a_weight_of_zero_loses_no_budget(spark, weights):
+    # Tokens of an invented corpus; there is always room for the whole budget.
+    leaves = [("core", "de", "a", 100), ("core", "en", "b", 20), ("wide", "en", "a", 200), ("wide", "en", "b", 90), ("wide", "de", "b", 10)]
+    given = leaf_budgets(spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long"), 100, 1, weights).collect()
+    room = {leaf[:3]: leaf[3] for leaf in leaves}
+    assert sum(r.budget for r in given) == pytest.approx(100)
+    assert all(r.budget <= room[r.domain, r.lang, r.source] + 1e-9 for r in given)
+    assert all(weights.get(level, {}).get(r[level], 1) > 0 for r in given for level in ("domain", "lang", "source"))
