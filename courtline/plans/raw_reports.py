@@ -24,6 +24,7 @@ from courtline.plans.sqltext import (
     normalized_select,
 )
 from courtline.schemas import DEFAULT_TOURS, PLAYER_FIELDS, RAW_COLUMNS
+from courtline.session import staged
 from courtline.sources.raw import all_tours_order, chosen_tours, line_order, normalized_rows
 from courtline.sources.tables import read_table
 
@@ -170,8 +171,8 @@ FROM x GROUP BY source_file"""
 def cross_file_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Per file, the distinct lines whose 49 raw fields also occur as a line of another file.
 
-    A line's content is shuffled as one SHA-256 digest of its 49 fields.  The
-    files holding each content are reduced to their smallest and
+    A cheap hash of the fields finds the lines that may repeat; those are written once, with a SHA-256
+    digest of their content, which decides.  The files holding each content are reduced to their smallest and
     largest name by an aggregate with a map-side step, so a content repeated in
     a third of all rows is never gathered in one task.  Lines whose content spans
     two files or more are then kept by a semi join, in which adaptive execution
@@ -179,12 +180,16 @@ def cross_file_copies(spark: SparkSession, tables: str) -> DataFrame:
     """
     # Each field follows its length, so a null and the border between two fields can't be mistaken.
     fields = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in RAW_COLUMNS]
-    lines = _raw(spark, tables).select(
-        "source_file", "line_no", F.sha2(F.concat(*fields), 256).alias("content")).distinct()
-    spread = lines.groupBy("content").agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
-    shared = spread.where(F.col("_lo") != F.col("_hi")).select(F.col("content").alias("_shared"))
-    hits = lines.join(shared, lines["content"] == shared["_shared"], "left_semi")
-    return hits.groupBy("source_file").agg(F.count_distinct("line_no").alias("shared_lines"))
+    rows = _raw(spark, tables).withColumn("_hash", F.xxhash64(*RAW_COLUMNS))
+    likely = _in_two_files(rows, "_hash")
+    lines = staged(likely.select("source_file", "line_no", F.sha2(F.concat(*fields), 256).alias("content")).distinct(), "likely-copies")
+    return _in_two_files(lines, "content").groupBy("source_file").agg(F.count_distinct("line_no").alias("shared_lines"))
+
+
+def _in_two_files(rows: DataFrame, column: str) -> DataFrame:
+    """Rows whose value of ``column`` occurs in two files at least."""
+    spread = rows.groupBy(F.col(column).alias("_shared")).agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
+    return rows.join(spread.where(F.col("_lo") != F.col("_hi")).select("_shared"), F.col(column) == F.col("_shared"), "left_semi")
 
 
 _ALL_FIELDS = ", ".join(RAW_COLUMNS)
