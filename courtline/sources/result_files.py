@@ -98,18 +98,36 @@ def list_result_files(spark: SparkSession, root: str, tours: Sequence[str] = DEF
 
 # --- reading -----------------------------------------------------------------
 
+#: Stands for a carriage return that ends no line while the parser runs; no valid UTF-8 text holds it.
+LONE_RETURN = "\udc0d"
+
+
+def _lines(text: Iterator[str]) -> Iterator[str]:
+    """Lines that end in a line feed, with carriage returns inside them put out of the parser's sight."""
+    for line in text:
+        if "\r" in line:
+            end = "\r\n" if line.endswith("\r\n") else ""
+            line = line[: len(line) - len(end)].replace("\r", LONE_RETURN) + end
+        yield line
+
+
 def _records(uri: str):
-    """Non-empty CSV records of one file, streamed; a UTF-8 byte-order mark is dropped."""
+    """Non-empty CSV records of one file, streamed; a UTF-8 byte-order mark is dropped.
+
+    Records end at ``\\n`` or ``\\r\\n`` outside quotes; all other text is kept, at any length.
+    """
     import csv
     import io
+    import sys
 
     from pyarrow import fs as pafs
 
+    csv.field_size_limit(sys.maxsize)
     filesystem, path = pafs.FileSystem.from_uri(uri)
-    with filesystem.open_input_stream(path) as raw, io.TextIOWrapper(raw, encoding="utf-8-sig", newline="") as text:
-        for record in csv.reader(text):
+    with filesystem.open_input_stream(path) as raw, io.TextIOWrapper(raw, encoding="utf-8-sig", newline="\n") as text:
+        for record in csv.reader(_lines(text)):
             if record:
-                yield record
+                yield [f.replace(LONE_RETURN, "\r") for f in record] if any(LONE_RETURN in f for f in record) else record
 
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

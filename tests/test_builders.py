@@ -40,3 +40,12 @@ def test_files_with_other_headers_line_up_by_name(spark, tmp_path):
     (tmp_path / "itf" / "late.csv").write_text("winner_name,surface\r\nTeo Brandt,Carpet\r\nIvo Marsh,\r\n")
     rows = scan_tour(spark, str(tmp_path), "itf").select("winner_name", "score", "surface").collect()
     assert sorted(map(tuple, rows), key=str) == [("Ivo Marsh", "6-4, 6-4", None), ("Ivo Marsh", None, None), ("Teo Brandt", None, "Carpet")]
+
+
+def test_only_line_feeds_end_a_record_and_fields_may_be_long(spark, tmp_path):
+    # Invented fields: a carriage return inside plain and quoted text, a quoted line break, and a very long score.
+    (tmp_path / "atp").mkdir()
+    long = "6-4 " * 50_000
+    (tmp_path / "atp" / "a.csv").write_bytes(f'winner_name,score\r\nIvo\rMarsh,6-0\r\n"Teo\rBrandt","6-1\r\n6-2"\nCy,{long}\r'.encode())
+    rows = scan_tour(spark, str(tmp_path), "atp").orderBy("line_no").select("winner_name", "score").collect()
+    assert list(map(tuple, rows)) == [("Ivo\rMarsh", "6-0"), ("Teo\rBrandt", "6-1\r\n6-2"), ("Cy", long + "\r")]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtline.plans import dimension_reports, file_reports, jobs, player_reports, raw_reports, repairs, store_reports
+from courtline.plans import dimension_reports, file_reports, jobs, player_reports, raw_reports, rebuild_reports, repairs, store_reports, strength_reports
 
 from tests.helpers import assert_same_rows, data_dir
 
@@ -44,6 +44,9 @@ CASES = {
     "prematch_records": (player_reports.prematch_records, player_reports.PREMATCH_RECORDS_SQL),
     "refresh_players": (repairs.refresh_players, repairs.REFRESH_PLAYERS_SQL),
     "merge_player_variants": (repairs.merge_player_variants, repairs.MERGE_PLAYER_VARIANTS_SQL),
+    "store_changes": (rebuild_reports.store_changes, rebuild_reports.STORE_CHANGES_SQL),
+    "serve_return_profile": (strength_reports.serve_return_profile, strength_reports.SERVE_RETURN_PROFILE_SQL),
+    "favourite_win_rates": (strength_reports.favourite_win_rates, strength_reports.FAVOURITE_WIN_RATES_SQL),
     "read_players": (store_reports.read_players, store_reports.READ_PLAYERS_SQL),
     "read_tournaments": (store_reports.read_tournaments, store_reports.READ_TOURNAMENTS_SQL),
     "constraint_violations": (store_reports.constraint_violations, store_reports.CONSTRAINT_VIOLATIONS_SQL),
