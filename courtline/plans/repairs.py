@@ -76,6 +76,46 @@ SELECT p.id, p.name, coalesce(l.hand, p.hand) AS hand, coalesce(l.ht, p.ht) AS h
 FROM player_store p LEFT JOIN l ON l.name = p.name AND l.ioc = p.ioc"""
 
 
+# --- scores and entries corrected by later result files -------------------------
+
+REVISED = ("score", "winner_entry", "loser_entry")
+NAMED_MATCH = ("tourney_id", "winner_name", "loser_name")
+
+
+def latest_results(rows: DataFrame) -> DataFrame:
+    """Per tournament and pair of names, the last known value of each of :data:`REVISED` in raw rows.
+
+    Names that met more than once in a tournament, by the numbers of their matches, are left
+    out: their rows can't be told apart.  Each value is a maximum with a map-side step.
+    """
+    order = ("landed_at", "source_file", "line_no")
+    last = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))))["value"].alias(f"new_{c}")
+    known = with_fields(rows, [*NAMED_MATCH, *REVISED, "match_num"]).dropna(subset=list(NAMED_MATCH))
+    found = known.groupBy(*NAMED_MATCH).agg(
+        *[last(c) for c in REVISED], F.min("match_num").alias("least_num"), F.max("match_num").alias("greatest_num"))
+    return found.where("least_num IS NULL OR least_num = greatest_num").drop("least_num", "greatest_num")
+
+
+def revised_matches(matches: DataFrame, rows: DataFrame) -> DataFrame:
+    """``matches`` with the scores and entries of :func:`latest_results`; known values are never lost."""
+    found = matches.join(latest_results(rows), list(NAMED_MATCH), "left")
+    return found.withColumns({c: F.coalesce(f"new_{c}", c) for c in REVISED}).select(*matches.columns)
+
+
+def apply_match_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """A new version of the stored matches with the scores and entries of the newest result files."""
+    return new_version(revised_matches(read_table(spark, tables, "match_store"), chosen_tours(raw_rows(spark, tables))), MATCHES)
+
+
+APPLY_MATCH_REVISIONS_SQL = f"""WITH {chosen_rows_cte([*NAMED_MATCH, *REVISED, "match_num"])},
+o AS (SELECT *, row_number() OVER (ORDER BY landed_at, source_file, line_no) AS n FROM r),
+l AS (SELECT tourney_id, winner_name, loser_name, {", ".join(f"arg_max({c}, n) FILTER ({c} IS NOT NULL) AS {c}" for c in REVISED)}
+      FROM o GROUP BY tourney_id, winner_name, loser_name HAVING count(DISTINCT match_num) < 2)
+SELECT m.id, m.tourney_id, m.winner_id, m.loser_id, coalesce(l.winner_entry, m.winner_entry) AS winner_entry,
+       coalesce(l.loser_entry, m.loser_entry) AS loser_entry, m.winner_name, m.loser_name, coalesce(l.score, m.score) AS score
+FROM match_store m LEFT JOIN l ON l.tourney_id = m.tourney_id AND l.winner_name = m.winner_name AND l.loser_name = m.loser_name"""
+
+
 # --- players stored several times under spellings of one name -----------------
 
 def same_players(players: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from courtline.plans import dimension_reports, file_reports, jobs, player_reports, raw_reports, rebuild_reports, repairs, store_reports, strength_reports
+from courtline.plans import dimension_reports, file_reports, jobs, player_reports, raw_reports, rebuild_reports, repairs, score_reports, store_reports, strength_reports
+from courtline.streaming import player_form
 
 from tests.helpers import assert_same_rows, data_dir
 
@@ -44,6 +45,9 @@ CASES = {
     "prematch_records": (player_reports.prematch_records, player_reports.PREMATCH_RECORDS_SQL),
     "refresh_players": (repairs.refresh_players, repairs.REFRESH_PLAYERS_SQL),
     "merge_player_variants": (repairs.merge_player_variants, repairs.MERGE_PLAYER_VARIANTS_SQL),
+    "apply_match_revisions": (repairs.apply_match_revisions, repairs.APPLY_MATCH_REVISIONS_SQL),
+    "match_scores": (score_reports.match_scores, score_reports.MATCH_SCORES_SQL),
+    "live_player_form": (player_form.live_player_form, player_form.LIVE_PLAYER_FORM_SQL),
     "store_changes": (rebuild_reports.store_changes, rebuild_reports.STORE_CHANGES_SQL),
     "serve_return_profile": (strength_reports.serve_return_profile, strength_reports.SERVE_RETURN_PROFILE_SQL),
     "favourite_win_rates": (strength_reports.favourite_win_rates, strength_reports.FAVOURITE_WIN_RATES_SQL),
