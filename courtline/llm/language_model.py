@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +23,14 @@ from pyspark.sql import functions as F
 from courtline.llm.common import documents, held_out, mix, shuffle_partitions, staged, text_of
 from courtline.session import new_work_dir
 
-#: The end of a text counts as a word; no word holds a line feed.
-END = b"\n"
+#: The end of a text counts as a word; this byte occurs in no UTF-8 text.
+END = b"\xff"
+#: Lower-cases A-Z and turns every separator into a space.
+FOLD = bytes(32 if 9 <= c <= 13 else c for c in range(256)).lower()
+#: Bytes hashed at once.
+BLOCK = 1 << 20
+#: Word hashes are polynomials in this odd number, over one value per byte.
+BASE = 0x5851F42D4C957F2D
 #: Entries gathered by a task before it hands them on.
 PIECE = 1 << 20
 #: Added to each count of the plain word model.
@@ -35,6 +39,53 @@ PACKED = "part int, keys binary, counts binary"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
+@cache
+def _byte_values() -> np.ndarray:
+    values = mix(np.arange(1, 257))
+    values[32] = 0
+    return values
+
+
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, base, np.uint64)]), dtype=np.uint64)
+
+
+def _block_hashes(block: np.ndarray) -> np.ndarray:
+    word = block != 32
+    starts = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
+    size = max(BLOCK, len(block))
+    sums = np.add.reduceat(_byte_values()[block] * _powers(BASE, size)[: len(block)], starts)
+    return mix(sums * _powers(pow(BASE, -1, 1 << 64), size)[starts])
+
+
+def word_hashes(texts: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of every word, text after text, each text followed by its end."""
+    data = b"".join(part for text in texts for part in (text, b" ", END, b" ")).translate(FOLD)
+    values, found, at = np.frombuffer(data, np.uint8), [], 0
+    while at < len(data):
+        to = data.rfind(b" ", at, at + BLOCK) + 1 or data.find(b" ", at + BLOCK) + 1  # a word may be longer than a block
+        found.append(_block_hashes(values[at:to]))
+        at = to
+    return np.concatenate(found)
+
+
+END_HASH = word_hashes([b""])[0]
+
+
+def _groups(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Neighbouring texts of some megabytes together, with the place of the first; a longer text stands alone."""
+    first, size, group = 0, 0, []
+    for text in texts:
+        group.append(text.as_py())
+        size += len(group[-1])
+        if size > 8 * BLOCK:
+            yield first, group
+            first, size, group = first + len(group), 0, []
+    if group:
+        yield first, group
+
+
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Which of ``parts`` equal ranges each 64-bit hash lies in."""
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
@@ -116,15 +167,17 @@ class Words:
         full = iter([(m[: 8 * n].view(np.uint64), m[8 * n :].view(np.int64)) for m, n in both])
         return [next(full) if n else (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for _, n in self.files]
 
-    @cached_property
-    def numbers(self) -> dict[bytes, int]:
-        return _Numbers(self)
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of the word with each hash, or -1."""
+
+        def look(k: int, at: np.ndarray) -> np.ndarray:
+            known = self.maps[k][0]
+            if not len(known):
+                return np.full(len(at), -1)
+            place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+            return np.where(known[place] == hashes[at], self.starts[k] + place, -1)
 
-    def text(self, text: bytes) -> np.ndarray:
-        """Numbers of the words of a text and of its end; -1 for words not seen in training."""
-        words = text.lower().split()  # on bytes, both know ASCII only
-        words.append(END)
-        return np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        return _by_part(_part(hashes, len(self.files)), look)
 
     def counts(self, numbers: np.ndarray) -> np.ndarray:
         """Training count of each known word number."""
@@ -132,42 +185,20 @@ class Words:
         return _by_part(part, lambda k, at: self.maps[k][1][numbers[at] - self.starts[k]])
 
 
-class _Numbers(dict):
-    """Words met so far with their numbers; emptied when it has grown large."""
-
-    def __init__(self, words: Words):
-        self.words = words
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > PIECE:
-            self.clear()
-        value = np.uint64(xxhash.xxh3_64_intdigest(word))
-        part = int(_part(value, len(self.words.files)))
-        hashes = self.words.maps[part][0]
-        at = int(np.searchsorted(hashes, value))
-        self[word] = number = int(self.words.starts[part]) + at if at < len(hashes) and hashes[at] == value else -1
-        return number
-
-
 def count_words(texts: DataFrame, parts: int, folder: str) -> tuple[Words, int]:
     """All words of ``texts``, and how many there are with repeats."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-
-        def handed() -> pa.RecordBatch:
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, seen), dtype=np.uint64, count=len(seen))
-            return _packed(_part(hashes, parts), hashes, np.fromiter(seen.values(), dtype=np.int64, count=len(seen)))
-
+        hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(text.as_py().lower().split())
-                seen[END] += 1
-                if len(seen) > PIECE:
-                    yield handed()
-                    seen.clear()
-        if seen:
-            yield handed()
+            for _, texts in _groups(batch.column(0)):
+                more = np.unique(word_hashes(texts), return_counts=True)
+                hashes, counts = _merged(np.concatenate([hashes, more[0]]), np.concatenate([counts, more[1]]))
+                if len(hashes) > PIECE:
+                    yield _packed(_part(hashes, parts), hashes, counts)
+                    hashes, counts = hashes[:0], counts[:0]
+        if len(hashes):
+            yield _packed(_part(hashes, parts), hashes, counts)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         keys, counts = _unpacked(table)
@@ -226,31 +257,41 @@ class PairModel:
     def slot(self, numbers: np.ndarray, k: int) -> np.ndarray:
         return _by_part(numbers // self.span, lambda part, at: self.slot_maps[part][4 * (numbers[at] % self.span) + k])
 
-    def scores(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """Known words, plain word score and model score (both log10) of each text, given as word numbers."""
+    def scores(self, words: np.ndarray) -> list[np.ndarray]:
+        """Number of words, known words, plain word score and model score (both log10) of each text in ``words``, given as hashes."""
+        ends = np.flatnonzero(words == END_HASH)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        lengths = ends + 1 - starts
         if not self.total:
-            return [np.zeros(len(texts))] * 3
-        now = np.concatenate(texts)
-        numbers, at = np.unique(now[now >= 0], return_inverse=True)
-        counts, follows = self.words.counts(numbers), self.slot(numbers, 0)
-        kinds = sum(n for _, n in self.pairs)
-        spread = lambda values, other: np.append(values, other)[place]  # values of known words, `other` for the rest
-        place = np.full(len(now), len(numbers))
-        place[now >= 0] = at
-        base = np.log10((spread(counts, 0) + ADDED) / (self.total + ADDED * (self.words.size + 1)))
-        chance = spread((follows - self.word_discounts[np.minimum(follows, 3).astype(int)]) / kinds, 0) + self.unseen
+            return [lengths, *[np.zeros(len(ends))] * 3]
+        kinds, at = np.unique(words, return_inverse=True)
+        numbers = self.words.find(kinds)
+        known = numbers >= 0
+
+        def of_known(values: np.ndarray, other: float) -> np.ndarray:
+            out = np.full(len(kinds), float(other))
+            out[known] = values
+            return out
+
+        counts, follows = self.words.counts(numbers[known]), self.slot(numbers[known], 0)
+        base = np.log10((of_known(counts, 0) + ADDED) / (self.total + ADDED * (self.words.size + 1)))
+        chance = of_known((follows - self.word_discounts[np.minimum(follows, 3)]) / sum(n for _, n in self.pairs), 0) + self.unseen
+        left = of_known(sum(self.pair_discounts[k] * self.slot(numbers[known], k) for k in (1, 2, 3)) / counts, 1)
         # Every text ends in the same word, which thus also stands before the first one.
-        before = np.roll(now, 1)
-        pairs, own = np.unique(before << 32 | now, return_inverse=True)
-        seen = np.where((before >= 0) & (now >= 0), self.pair_counts(pairs)[own], 0)
-        left = sum(self.pair_discounts[k] * self.slot(numbers, k) for k in (1, 2, 3)) / counts
-        chance = (seen - self.pair_discounts[np.minimum(seen, 3).astype(int)]) / np.roll(spread(counts, 1), 1) + np.roll(spread(left, 1), 1) * chance
-        starts = np.cumsum([0, *[len(t) for t in texts[:-1]]])
-        return [np.add.reduceat(x, starts) for x in ((now >= 0).astype(float), base, np.log10(chance))]
+        now, before = numbers[at], np.roll(at, 1)
+        both = known[before] & known[at]
+        pairs, own = np.unique(numbers[before][both] << 32 | now[both], return_inverse=True)
+        found = self.pair_counts(pairs)
+        seen = np.zeros(len(now))
+        seen[both] = (found - self.pair_discounts[np.minimum(found, 3)])[own]
+        chance = seen / of_known(counts, 1)[before] + left[before] * chance[at]
+        return [lengths, *[np.add.reduceat(x, starts) for x in (known[at].astype(np.int64), base[at], np.log10(chance))]]
 
 
 def count_pairs(texts: DataFrame, words: Words, total: int, parts: int, folder: str) -> PairModel:
     """The model of the neighbouring words in ``texts``."""
+    if words.size >= 1 << 31:
+        raise ValueError("pairs hold word numbers of 31 bits; there are more different words")
     span = max(1, -(-words.size // parts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,14 +302,13 @@ def count_pairs(texts: DataFrame, words: Words, total: int, parts: int, folder:
             pairs, counts = np.unique(np.roll(now, 1) << 32 | now, return_counts=True)
             return _packed(_part(mix(pairs), parts), pairs, counts)
 
-        size = 0
         for batch in batches:
-            for text in batch.column(0):
-                waiting.append(words.text(text.as_py()))
-                size += len(waiting[-1])
-                if size > 4 * PIECE:
+            for _, texts in _groups(batch.column(0)):
+                kinds, at = np.unique(word_hashes(texts), return_inverse=True)
+                waiting.append(words.find(kinds)[at])
+                if sum(map(len, waiting)) > 4 * PIECE:
                     yield handed()
-                    waiting, size = [], 0
+                    waiting = []
         if waiting:
             yield handed()
 
@@ -319,16 +359,10 @@ def text_scores(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, size, texts = 0, 0, []
-            for k, text in enumerate(batch.column(2), 1):
-                texts.append(words.text(text.as_py()))
-                size += len(texts[-1])
-                if size > PIECE or k == len(batch):
-                    known, base, score = model.scores(texts)
-                    lengths = pa.array([len(t) for t in texts], pa.int64())
-                    columns = [lengths, pa.array(known.astype(np.int64)), pa.array(np.full(len(texts), total)), pa.array(base), pa.array(score)]
-                    yield pa.RecordBatch.from_arrays([*[batch.column(c).slice(first, k - first) for c in (0, 1)], *columns], [x.split()[0] for x in SCORES.split(", ")])
-                    first, size, texts = k, 0, []
+            for first, texts in _groups(batch.column(2)):
+                lengths, known, base, score = model.scores(word_hashes(texts))
+                columns = [pa.array(lengths), pa.array(known.astype(np.int64)), pa.array(np.full(len(texts), total)), pa.array(base), pa.array(score)]
+                yield pa.RecordBatch.from_arrays([*[batch.column(c).slice(first, len(texts)) for c in (0, 1)], *columns], [x.split()[0] for x in SCORES.split(", ")])
 
     return rows.mapInArrow(run, SCORES)
 

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 
+from courtline.llm import language_model
 from courtline.llm.language_model import text_scores
 
 from tests.llm.helpers import ODD, frame
@@ -55,3 +56,14 @@ def test_scores_match_plain_counts(spark):
 def test_no_rows_and_no_training_text(spark):
     assert text_scores(frame(spark, [])).collect() == []
     assert [r.score for r in text_scores(frame(spark, [(None, "a b")])).collect()] == [0.0]
+
+
+def test_equal_words_and_only_those_have_equal_hashes(monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK", 64)  # so that texts and single words span blocks
+    pick = random.Random(2)
+    texts = ["", " ", "A a\tB\x0bb\x0c\r\nc", "ab ba aab aba baa", "É é \x00 \x1f    ", "x" * 500 + " " + "x" * 501]
+    texts += ["".join(pick.choice("abAB \n") for _ in range(pick.randrange(300))) for _ in range(50)]
+    expected = [w for t in texts for w in _tokens(t)]
+    hashes = language_model.word_hashes([t.encode() for t in texts]).tolist()
+    assert len(hashes) == len(expected)
+    assert len(set(zip(hashes, expected))) == len(set(hashes)) == len(set(expected))
