@@ -61,3 +61,8 @@ def assert_same_rows(df: DataFrame, sql: str, folder: str) -> None:
         raise AssertionError(
             f"rows differ: spark {len(got)} vs sql {len(expected)}; "
             f"missing from spark {missing}; extra in spark {extra}")
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark starts with, before it has seen any data."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -11,8 +11,9 @@ from courtline.llm.decontamination import keep_uncontaminated
 from courtline.llm.line_dedup import allowed_edits, drop_repeated_lines, edit_distance, line_classes, probes, repeated_lines
 from courtline.llm.mixing import leaf_budgets, mix_documents, mixed
 from courtline.llm.quality_rules import keep_good_documents
-from courtline.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
+from courtline.llm.simhash import close_pairs, fingerprint, keep_one_of_each, near_duplicates
 
+from tests.helpers import physical_plan
 from tests.llm.helpers import ODD, frame, prose
 
 QUESTION = "Which invented player won the first final on the blue indoor court in the winter season? It was the left handed qualifier from the northern islands."
@@ -175,3 +176,11 @@ def test_a_weight_of_zero_loses_no_budget(spark, weights):
     assert sum(r.budget for r in given) == pytest.approx(100)
     assert all(r.budget <= room[r.domain, r.lang, r.source] + 1e-9 for r in given)
     assert all(weights.get(level, {}).get(r[level], 1) > 0 for r in given for level in ("domain", "lang", "source"))
+
+
+def test_fingerprint_index_is_not_broadcast(spark, tmp_path):
+    # 70 index rows for each of these look small by the size of the file they come from.
+    spark.createDataFrame([(7,), (15,), (255,)], "print long").write.parquet(f"{tmp_path}/prints")
+    pairs = close_pairs(spark.read.parquet(f"{tmp_path}/prints"))
+    assert "Broadcast" not in physical_plan(pairs)
+    assert [tuple(r) for r in pairs.collect()] == [(7, 15)]
