@@ -6,7 +6,9 @@ import random
 import numpy as np
 import pytest
 
-from courtline.plans.forecast import match_forecast, player_strengths
+from courtline.plans.forecast import _pulls, match_forecast, player_strengths
+
+from tests.helpers import physical_plan
 
 
 def dense_strengths(results, players):
@@ -71,3 +73,11 @@ def test_forecast_knows_earlier_seasons_only(spark, folder):
 def test_without_earlier_matches_every_chance_is_even(spark, folder):
     got = match_forecast(spark, folder("first-season", [], [(1, 2), (2, 3)])).collect()
     assert [r.winner_probability for r in got] == [0.5, 0.5]
+
+
+def test_a_round_broadcasts_no_strengths(spark, tmp_path):
+    spark.createDataFrame([(1, 2, 3)], "winner_id long, loser_id long, n long").write.parquet(f"{tmp_path}/pairs")
+    spark.createDataFrame([(1, 0.0), (2, 0.0)], "player_id long, at double").write.parquet(f"{tmp_path}/now")
+    pulls = _pulls(spark.read.parquet(f"{tmp_path}/pairs"), spark.read.parquet(f"{tmp_path}/now"))
+    assert "Broadcast" not in physical_plan(pulls)
+    assert {tuple(r) for r in pulls.collect()} == {(1, 1.5), (2, -1.5)}
