@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from courtline.llm import line_dedup
+from courtline.llm.components import _stars
 from courtline.llm.decontamination import keep_uncontaminated
 from courtline.llm.line_dedup import allowed_edits, drop_repeated_lines, edit_distance, line_classes, probes, repeated_lines
 from courtline.llm.mixing import leaf_budgets, mix_documents, mixed
@@ -184,3 +185,10 @@ def test_fingerprint_index_is_not_broadcast(spark, tmp_path):
     pairs = close_pairs(spark.read.parquet(f"{tmp_path}/prints"))
     assert "Broadcast" not in physical_plan(pairs)
     assert [tuple(r) for r in pairs.collect()] == [(7, 15)]
+
+
+def test_near_duplicates_broadcast_no_table_of_fingerprints(spark):
+    grouped = near_duplicates(frame(spark, [(i, prose(i % 5)) for i in range(20)]))
+    assert "BroadcastHashJoin" not in physical_plan(grouped)
+    links = spark.createDataFrame([(2, 1), (3, 2), (4, 3)], "a long, b long")
+    assert all("BroadcastHashJoin" not in physical_plan(_stars(links, larger)) for larger in (True, False))
