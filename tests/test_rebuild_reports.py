@@ -4,6 +4,7 @@ import random
 import unicodedata
 
 from courtline.operators.changes import table_changes
+from courtline.plans import rebuild_reports
 from courtline.plans.rebuild_reports import similar_names
 
 
@@ -47,3 +48,11 @@ def test_similar_names_equal_a_look_at_all_pairs(spark):
     folded = {(ioc, " ".join(unicodedata.normalize("NFC", name).split()).lower()) for name, ioc in players}
     expected = [(c, a, b, distance(a, b)) for c, a in folded for d, b in folded if c == d and a < b and distance(a, b) <= 2]
     assert got == sorted(expected) and len(got) > 50
+
+
+def test_forms_of_one_name_alone_are_not_kept(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(rebuild_reports, "staged", lambda df, label: kept.append(df) or df)
+    players = [("Ann Bay", "DEN"), ("Ann Day", "DEN"), ("Ann Bay", "NOR"), ("Christopher Marsh", "DEN")]  # made-up names
+    assert [tuple(r) for r in similar_names(spark.createDataFrame(players, "name string, ioc string")).collect()] == [("DEN", "ann bay", "ann day", 1)]
+    assert {(r.ioc, r.name) for r in kept[0].collect()} == {("DEN", "ann bay"), ("DEN", "ann day")}
