@@ -2,11 +2,12 @@ import csv
 import io
 import os
 
+import pyarrow as pa
 import pytest
 
 from courtline.plans.file_loads import tour_folder_check
 from courtline.schemas import NULL_TOKENS, RAW_COLUMNS
-from courtline.sources.result_files import multi_tour_scan, scan_tour
+from courtline.sources.result_files import _header_batches, multi_tour_scan, scan_tour
 
 
 def _write(root, rel, text):
@@ -123,3 +124,10 @@ def test_listing_spreads_files_over_tasks_by_bytes(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert scan_tour(spark, root, "wta").count() == 30 * 200
+
+
+def test_header_names_are_kept_once_however_many_files_share_them(folders):
+    uris = [f"file://{folders}/wta/{name}.csv" for name in ("a", "b", "header_only")] * 50
+    batches = [pa.RecordBatch.from_pydict({"uri": uris}), pa.RecordBatch.from_pydict({"uri": uris[:2]})]
+    names = [n for batch in _header_batches(iter(batches)) for n in batch.column("name").to_pylist()]
+    assert names == ["notes", "score", "tourney_id", "tourney_name"]
