@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 
 from courtline.plans.dimensions import build_players, build_tournaments
-from courtline.sources.raw import chosen_tours
+from courtline.plans.matches import distinct_matches
+from courtline.sources.raw import ORDER_COL, chosen_tours
 from courtline.sources.result_files import scan_tour
 
 from tests.builders import raw_frame
+from tests.helpers import physical_plan
 
 # Invented: a repeated line, a token for a missing height, a date that no calendar has, and a tour that is not chosen.
 CUP = {"tour": "atp", "source_file": "atp/cup.csv", "tourney_id": "c-7", "tourney_name": "Harbour Cup", "surface": "Carpet", "draw_size": "8", "tourney_level": "D"}
@@ -49,3 +51,9 @@ def test_only_line_feeds_end_a_record_and_fields_may_be_long(spark, tmp_path):
     (tmp_path / "atp" / "a.csv").write_bytes(f'winner_name,score\r\nIvo\rMarsh,6-0\r\n"Teo\rBrandt","6-1\r\n6-2"\nCy,{long}\r'.encode())
     rows = scan_tour(spark, str(tmp_path), "atp").orderBy("line_no").select("winner_name", "score").collect()
     assert list(map(tuple, rows)) == [("Ivo\rMarsh", "6-0"), ("Teo\rBrandt", "6-1\r\n6-2"), ("Cy", long + "\r")]
+
+
+def test_distinct_matches_are_shuffled_once(spark):
+    found = distinct_matches(chosen_tours(raw_frame(spark, RESULTS)))
+    assert physical_plan(found).count("Exchange hashpartitioning") == 1
+    assert sorted((r["tourney_id"], r["winner_name"], r[ORDER_COL]["line_no"]) for r in found.collect()) == [("c-7", "Ivo Marsh", 1), ("c-8", "Teo Brandt", 3)]
