@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from courtline.plans import loads
+from courtline.plans import arrival_loads, loads
 from courtline.plans.arrival_loads import load_files_in_order
 from courtline.schemas import MATCHES, PLAYERS, TOURNAMENTS
+from courtline.session import staged
 from courtline.sources.store import ParquetStore
 
 from tests.builders import raw_frame
@@ -63,3 +64,10 @@ def test_split_batches_and_a_replay_give_the_same_tables(spark, scratch_dir):
     load_files_in_order(parts, raw.where(F.col("landed_at") >= F.lit(cut)), batch_id=1)
     load_files_in_order(parts, raw.where(F.col("landed_at") >= F.lit(cut)), batch_id=1)
     assert _tables(parts) == _tables(whole)
+
+
+def test_player_candidates_are_computed_once(spark, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(arrival_loads, "staged", lambda df, label: written.append(df.columns) or staged(df, label))
+    load_files_in_order(ParquetStore(spark, f"{scratch_dir}/once").ensure_all(), _files(spark))
+    assert written == [["name", "hand", "ht", "ioc", "_ord"]]
