@@ -70,6 +70,18 @@ def test_every_link_between_different_lines_is_counted(spark):
     assert len({found[i].class_id for i in (0, 1, 2, 4)}) == 1 and found[3].class_id == found[5].class_id != found[0].class_id
 
 
+def test_near_copies_give_rows_by_line_and_not_by_pair(spark):
+    # Made-up copies of one line, each with a character of its own: every two are near.
+    line = "The invented committee met on a quiet Tuesday in the old hall of the town."
+    texts = [line[:i] + "#" + line[i + 1 :] for i in range(60)]
+    near = line_dedup._linked(line_dedup._lines(frame(spark, list(enumerate(texts)))))[1].collect()
+    assert sum(r.links for r in near) == 60 * 59 and len(near) < 60 * 10
+
+
+def test_a_line_has_few_keys():
+    assert [len(line_dedup.lookups(n)) for n in (25, 50, 100, 250, 900)] == [2, 5, 13, 41, 61]
+
+
 def test_short_notices_go_and_headings_stay(spark, folder):
     rows = [(i, f"Summary\n{prose(i)}\nAll rights reserved.") for i in (1, 2)]
     assert sorted((r.doc_id, r.line_no) for r in repeated_lines(frame(spark, rows)).collect()) == [(2, 0), (2, 2)]
