@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from courtline.plans.dimensions import build_players, build_tournaments
-from courtline.plans.matches import distinct_matches
+from courtline.plans.matches import distinct_matches, resolve_player_ids
+from courtline.schemas import PLAYERS
 from courtline.sources.raw import ORDER_COL, chosen_tours
 from courtline.sources.result_files import scan_tour
 
@@ -57,3 +58,19 @@ def test_distinct_matches_are_shuffled_once(spark):
     found = distinct_matches(chosen_tours(raw_frame(spark, RESULTS)))
     assert physical_plan(found).count("Exchange hashpartitioning") == 1
     assert sorted((r["tourney_id"], r["winner_name"], r[ORDER_COL]["line_no"]) for r in found.collect()) == [("c-7", "Ivo Marsh", 1), ("c-8", "Teo Brandt", 3)]
+
+
+def test_match_rows_are_not_shuffled_by_name_to_find_their_players(spark):
+    # Made up: two players share a name, and one match has no tournament.
+    players = spark.createDataFrame([(4, "Ivo Marsh", None, None, "NZL"), (6, "Ivo Marsh", None, None, "SUI"), (9, "Cy", None, None, "SUI")], PLAYERS.schema)
+    rows = chosen_tours(raw_frame(spark, [*RESULTS, FINAL | {"tourney_id": None, "loser_name": "Cy"}]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = resolve_player_ids(distinct_matches(rows), players)
+        plan = physical_plan(found)
+        got = sorted(((r["tourney_id"], r["winner_id"], r["loser_id"]) for r in found.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(winner_name" not in plan and "hashpartitioning(loser_name" not in plan
+    assert got == [("c-7", 4, None), ("c-7", 6, None), ("c-8", None, None), (None, 4, 9), (None, 6, 9)]
