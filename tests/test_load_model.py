@@ -61,3 +61,10 @@ def test_full_load_matches_the_model(spark, scratch_dir, seed):
     for spec, want in zip((PLAYERS, TOURNAMENTS, MATCHES), expected):
         got = sorted(tuple(r) for r in store.read(spec).collect())
         assert got == sorted(want), spec.name
+
+
+def test_every_match_row_is_counted_once(spark, scratch_dir):
+    rows = [{"tour": "atp", "source_file": "atp/a.csv", "line_no": i + 1, "tourney_id": "T1", "winner_name": "Ann", "winner_ioc": "FRA",
+             "loser_name": f"Bea {i}", "loser_ioc": "ESP"} for i in range(5)]
+    steps = loads.full_load_steps(ParquetStore(spark, f"{scratch_dir}/counted"), raw_frame(spark, rows))
+    assert [(s.table_name, s.writer_input, s.inserted) for s in steps][2] == ("matches", 5, 5)
